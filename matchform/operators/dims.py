@@ -1,0 +1,19 @@
+"""Joins against small dimension tables, broadcast only after their size is checked."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Dimension tables (clubs, cities, aliases, city pairs) are broadcast only up to this many rows.
+MAX_BROADCAST_ROWS = 2_000_000
+
+
+def small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """``df`` with a broadcast hint if it holds at most ``max_rows`` rows, else unchanged.
+
+    The check reads at most ``max_rows + 1`` rows. Above the bound the planner keeps its own
+    choice (a shuffle join, or a broadcast chosen by adaptive execution from measured sizes).
+    """
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df
