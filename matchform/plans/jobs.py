@@ -221,3 +221,124 @@ def form_leak_check(spark: SparkSession, base: str) -> DataFrame:
     return market.leak_rate(c.model_table(False), "earlier").unionByName(
         market.leak_rate(c.model_table(True), "inclusive")
     )
+
+
+# ---- model input and classifiers --------------------------------------------------------
+
+
+def model_rows(spark: SparkSession, base: str, feature_set: str = "base") -> DataFrame:
+    """Scaled features with folds, written once to the checkpoint folder for repeated fitting."""
+    from ..ml import prepare
+    from ..session import materialize
+
+    model = materialize(Chain(spark, base).model_table())
+    scaled = prepare.standardize(prepare.assemble_features(model, feature_set))
+    return materialize(prepare.stratified_folds(scaled))
+
+
+def assemble_features(spark: SparkSession, base: str, feature_set: str = "base") -> DataFrame:
+    """Feature arrays and labels of the model rows without a missing feature."""
+    from ..ml import prepare
+
+    rows = prepare.assemble_features(Chain(spark, base).model_table(), feature_set)
+    return rows.select("game_id", "season", "features", "label")
+
+
+def standardize(spark: SparkSession, base: str, feature_set: str = "base") -> DataFrame:
+    """Feature arrays scaled to zero mean and unit population deviation."""
+    from ..ml import prepare
+    from ..session import materialize
+
+    rows = prepare.assemble_features(materialize(Chain(spark, base).model_table()), feature_set)
+    return prepare.standardize(rows).select("game_id", "season", "features", "label")
+
+
+def stratified_folds(spark: SparkSession, base: str) -> DataFrame:
+    """Six label-balanced, unshuffled folds per season."""
+    from ..ml import prepare
+
+    rows = prepare.assemble_features(Chain(spark, base).model_table(), "base")
+    return prepare.stratified_folds(rows).select("game_id", "season", "label", "fold")
+
+
+def pca_variance(spark: SparkSession, base: str) -> DataFrame:
+    """Variance share of each principal component of the scaled extended features."""
+    from ..config import EXTENDED_FEATURES
+    from ..ml import prepare
+
+    return prepare.pca_variance(model_rows(spark, base, "extended"), len(EXTENDED_FEATURES))
+
+
+def pca_project(spark: SparkSession, base: str, k: int = 25) -> DataFrame:
+    """Scaled extended features projected on the leading principal components."""
+    from ..ml import prepare
+
+    return prepare.pca_project(model_rows(spark, base, "extended"), k).select("game_id", "scores", "label")
+
+
+def logistic_regression(spark: SparkSession, base: str, C: float = 1.0, penalty: str = "l2",
+                        fit_intercept: bool = True) -> DataFrame:
+    """Held-out accuracy per fold of a penalised logistic classifier on the base features."""
+    from ..ml import models
+
+    return models.cv_accuracy(model_rows(spark, base), models.logistic(C, penalty, fit_intercept))
+
+
+def linear_svm(spark: SparkSession, base: str, C: float = 1.0) -> DataFrame:
+    """Held-out accuracy per fold of a soft-margin linear classifier on the base features."""
+    from ..ml import models
+
+    return models.cv_accuracy(model_rows(spark, base), models.linear_svm(C))
+
+
+def decision_tree(spark: SparkSession, base: str) -> DataFrame:
+    """Held-out accuracy per fold of one tree sampling five features per split."""
+    from ..ml import models
+
+    return models.cv_accuracy(model_rows(spark, base), models.tree("gini", 5, 6, 8, 4))
+
+
+def random_forest(spark: SparkSession, base: str, k: int = 25) -> DataFrame:
+    """Held-out accuracy per fold of a bagged forest fitted on the principal-component scores."""
+    from ..ml import models, prepare
+    from ..session import materialize
+
+    scores = materialize(prepare.pca_project(model_rows(spark, base, "extended"), k))
+    return models.cv_accuracy(scores, models.forest(100, "gini", "auto", 5, 4), features="scores")
+
+
+def kernel_svm(spark: SparkSession, base: str, kind: str = "rbf", C: float = 1.0, degree: int = 3) -> DataFrame:
+    """Held-out accuracy per fold of a kernel classifier (Nyström features, linear margin)."""
+    from ..ml import kernels, models
+
+    mapped = kernels.nystroem_map(model_rows(spark, base), kind, degree)
+    return models.cv_accuracy(mapped, models.linear_svm(C))
+
+
+def knn_classify(spark: SparkSession, base: str, k: int = 15, metric: str = "euclidean",
+                 weights: str = "uniform") -> DataFrame:
+    """Each model row's label predicted by its k nearest rows of the other folds."""
+    from ..ml import neighbors
+
+    return neighbors.knn_classify(model_rows(spark, base), k, metric, weights)
+
+
+def random_search(spark: SparkSession, base: str, model: str = "logistic", n: int = 10) -> DataFrame:
+    """Ten sampled settings of a model cross-validated; the best mean accuracy is marked."""
+    from ..ml import search
+
+    return search.random_search(model_rows(spark, base), model, n)
+
+
+def repeated_search(spark: SparkSession, base: str, searches: int = 20) -> DataFrame:
+    """Mean of the best cross-validated scores over repeated neighbour searches."""
+    from ..ml import search
+
+    return search.repeated_search(search.neighbour_score_table(model_rows(spark, base), searches))
+
+
+def best_candidate(spark: SparkSession, base: str, searches: int = 20) -> DataFrame:
+    """Best candidate per search from the score table of repeated neighbour searches."""
+    from ..ml import search
+
+    return search.best_candidate(search.neighbour_score_table(model_rows(spark, base), searches))

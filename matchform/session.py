@@ -52,3 +52,13 @@ def new_run_dir(spark: SparkSession, label: str) -> str:
     import uuid
 
     return f"{work_dir(spark)}/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df):
+    """Writes ``df`` to the session's checkpoint folder and returns it with a short lineage.
+
+    Jobs that read one expensive intermediate many times (model fitting, repeated scoring)
+    cut the plan here; a lost executor re-reads the written files instead of recomputing.
+    """
+    work_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
