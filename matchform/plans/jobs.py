@@ -342,3 +342,61 @@ def best_candidate(spark: SparkSession, base: str, searches: int = 20) -> DataFr
     from ..ml import search
 
     return search.best_candidate(search.neighbour_score_table(model_rows(spark, base), searches))
+
+
+# ---- incremental loads ------------------------------------------------------------------
+
+
+def merge_player_lines(spark: SparkSession, base: str, batch_unit: str = "month") -> DataFrame:
+    """Archived lines upserted batch by batch (by load month, latest loads first).
+
+    Batches go in reverse load order so that late and reloaded lines meet older versions
+    already stored; the result equals a full rebuild of the archived player games.
+    """
+    from ..operators import merge
+    from ..session import new_run_dir
+
+    lines = Chain(spark, base).inputs.player_lines
+    unit = F.date_trunc(batch_unit, F.col("loaded_at"))
+    batches = sorted((r[0] for r in lines.select(unit).distinct().collect()), reverse=True)
+    table = new_run_dir(spark, "player_games")
+    for b in batches:
+        merge.merge_batch(spark, table, lines.filter(unit == F.lit(b)))
+    return merge.player_games_table(spark, table)
+
+
+def streamed_scoreboard_games(spark: SparkSession, base: str) -> DataFrame:
+    """Scoreboard games kept current by a stream over the stored scoreboard pages."""
+    from ..session import new_run_dir
+    from ..streaming import scoreboards
+
+    run = new_run_dir(spark, "scoreboard-stream")
+    q = scoreboards.start(spark, Chain(spark, base).inputs.path("scoreboard_pages"), f"{run}/log", f"{run}/checkpoint")
+    q.awaitTermination()
+    return scoreboards.resolve(spark, f"{run}/log")
+
+
+def streamed_team_games(spark: SparkSession, base: str) -> DataFrame:
+    """Club games kept current by a stream over the archived player-line export."""
+    from ..session import new_run_dir
+    from ..streaming import team_games as stream_teams
+
+    inputs = Chain(spark, base).inputs
+    run = new_run_dir(spark, "team-games-stream")
+    q = stream_teams.start(spark, inputs.path("player_lines"), f"{run}/lines", f"{run}/team_games",
+                           f"{run}/checkpoint", inputs.player_lines.schema)
+    q.awaitTermination()
+    return stream_teams.read(spark, f"{run}/team_games")
+
+
+def streamed_team_games_reference(spark: SparkSession, base: str) -> DataFrame:
+    """Club games of the archived export alone, computed in one batch (the stream's target)."""
+    return teams.team_games(Chain(spark, base).archived.repartition("game_id"))
+
+
+def season_rebuild(spark: SparkSession, base: str, seasons: list[int] | None = None) -> DataFrame:
+    """Every stage rebuilt for the chosen seasons (all by default), with rows per stage and season."""
+    from ..session import new_run_dir
+    from .rebuild import rebuild_seasons
+
+    return rebuild_seasons(spark, base, new_run_dir(spark, "stages"), seasons)

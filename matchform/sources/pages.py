@@ -39,55 +39,68 @@ def latest_fetch(pages: DataFrame, key: str = "page_url", order: str = "fetched_
     return pages.withColumn("_r", F.row_number().over(w)).filter("_r = 1").drop("_r")
 
 
-def scoreboard_games(pages: DataFrame, site: str = "https://boxscores.example.net") -> DataFrame:
-    """Scoreboard pages to one row per game: both clubs, scores, winner flag and box-score link.
+def fetch_games(pages: DataFrame, site: str = "https://boxscores.example.net") -> DataFrame:
+    """Each scoreboard fetch with the array of games its page lists, read per row.
 
-    Only the latest fetch of each page counts. The crawl day is the game date; impossible days
-    (such as 4/31) parse to null and give no rows. A block whose names or scores cannot be read
-    gives no row, and a game listed twice is kept once.
+    The crawl day is the game date; impossible days (such as 4/31) parse to null and give an
+    empty array. A block whose names or scores cannot be read is left out.
     """
-    latest = latest_fetch(pages.select("page_url", "league", "crawl_day", "fetched_at", "html"))
-    blocks = (
-        latest.withColumn("game_date", text.parse_mdy(F.col("crawl_day")))
-        .filter(F.col("game_date").isNotNull())
-        .select(
-            "league", "game_date", "fetched_at", "page_url",
-            F.posexplode(F.slice(F.split("html", GAME_BLOCK_OPEN), 2, 1_000_000)).alias("block_no", "block"),
+    d = text.parse_mdy(F.col("crawl_day"))
+    blocks = F.slice(F.split("html", GAME_BLOCK_OPEN), 2, 1_000_000)
+
+    def game(block: Column, i: Column) -> Column:
+        rows = F.regexp_extract_all(F.regexp_extract(block, TABLE, 1), F.lit(ROW), 1)
+        href = F.regexp_extract(F.regexp_extract(block, PARAGRAPH, 1), HREF, 1)
+
+        def side(k: int) -> tuple[Column, Column]:
+            row = F.get(rows, k)
+            name = F.nullif(strip_tags(F.regexp_extract(row, LINK_TEXT, 1)), F.lit(""))
+            score = strip_tags(F.get(F.regexp_extract_all(row, F.lit(CELL), 1), 1)).try_cast("int")
+            return name, score
+
+        away, away_score = side(0)
+        home, home_score = side(1)
+        return F.struct(
+            i.alias("block_no"),
+            text.build_game_id(d, home, away).alias("game_id"),
+            text.season_of(d).alias("season"),
+            d.alias("game_date"),
+            F.col("league").alias("league"),
+            home.alias("home_team"), away.alias("away_team"),
+            home_score.alias("home_score"), away_score.alias("away_score"),
+            (home_score > away_score).alias("home_win"),
+            F.when(href.startswith("/"), F.concat(F.lit(site), href)).otherwise(F.nullif(href, F.lit(""))).alias("box_url"),
         )
+
+    games = F.filter(
+        F.transform(blocks, game),
+        lambda g: g["home_team"].isNotNull() & g["away_team"].isNotNull()
+        & g["home_score"].isNotNull() & g["away_score"].isNotNull() & g["game_date"].isNotNull(),
     )
-    rows = F.regexp_extract_all(F.regexp_extract("block", TABLE, 1), F.lit(ROW), 1)
-    href = F.regexp_extract(F.regexp_extract("block", PARAGRAPH, 1), HREF, 1)
-
-    def side(i: int) -> tuple[Column, Column]:
-        row = F.get(rows, i)
-        name = F.nullif(strip_tags(F.regexp_extract(row, LINK_TEXT, 1)), F.lit(""))
-        score = strip_tags(F.get(F.regexp_extract_all(row, F.lit(CELL), 1), 1)).try_cast("int")
-        return name, score
-
-    away, away_score = side(0)
-    home, home_score = side(1)
-    games = blocks.select(
-        "league", "game_date", "fetched_at", "page_url", "block_no",
-        away.alias("away_team"), away_score.alias("away_score"),
-        home.alias("home_team"), home_score.alias("home_score"),
-        F.when(href.startswith("/"), F.concat(F.lit(site), href))
-        .otherwise(F.nullif(href, F.lit(""))).alias("box_url"),
-    ).filter(
-        F.col("away_team").isNotNull() & F.col("home_team").isNotNull()
-        & F.col("away_score").isNotNull() & F.col("home_score").isNotNull()
+    return pages.select("page_url", "fetched_at", F.when(d.isNotNull(), games).otherwise(F.array()).alias("games"))
+
+
+GAME_FIELDS = ["game_id", "season", "game_date", "league", "home_team", "away_team", "home_score",
+               "away_score", "home_win", "box_url"]
+
+
+def games_of_latest(fetches: DataFrame) -> DataFrame:
+    """Games of the latest fetch of each page, one row per game id."""
+    latest = latest_fetch(fetches)
+    games = latest.select("page_url", "fetched_at", F.explode("games").alias("g")).select(
+        "page_url", "fetched_at", "g.*"
     )
-    games = games.withColumn("game_id", text.build_game_id(F.col("game_date"), F.col("home_team"), F.col("away_team")))
     once = Window.partitionBy("game_id").orderBy(F.col("fetched_at").desc(), "page_url", "block_no")
-    return (
-        games.withColumn("_r", F.row_number().over(once)).filter("_r = 1")
-        .select(
-            "game_id",
-            text.season_of(F.col("game_date")).alias("season"),
-            "game_date", "league", "home_team", "away_team", "home_score", "away_score",
-            (F.col("home_score") > F.col("away_score")).alias("home_win"),
-            "box_url",
-        )
-    )
+    return games.withColumn("_r", F.row_number().over(once)).filter("_r = 1").select(*GAME_FIELDS)
+
+
+def scoreboard_games(pages: DataFrame, site: str = "https://boxscores.example.net") -> DataFrame:
+    """Scoreboard pages to one row per game: both clubs, scores, winner flag and box-score link.
+
+    Only the latest fetch of each page counts, and a game listed twice is kept once.
+    """
+    cols = pages.select("page_url", "league", "crawl_day", "fetched_at", "html")
+    return games_of_latest(fetch_games(cols, site))
 
 
 def _page_checks(pages: DataFrame) -> DataFrame:
