@@ -27,7 +27,10 @@ def distances(responses: DataFrame) -> DataFrame:
 
 
 def both_directions(dist: DataFrame) -> DataFrame:
-    """The distance table with each pair in both orders, for lookups by (from, to)."""
-    return dist.unionByName(dist.select(
+    """The distance table with each pair in both orders, for lookups by (from, to).
+
+    A response naming one city twice is kept once, so no lookup matches two rows.
+    """
+    return dist.unionByName(dist.filter(F.col("city_a") != F.col("city_b")).select(
         F.col("city_b").alias("city_a"), F.col("city_a").alias("city_b"), "distance_km"
     ))
