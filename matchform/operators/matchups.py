@@ -10,6 +10,16 @@ from ..functions import labels
 
 GAME_COLUMNS = ["game_id", "season", "game_date"]
 
+# Per-side columns of the published feature matrix: the model features and the schedule,
+# venue and score columns the market reports read, in name order.
+MATRIX_SIDE_COLUMNS = [
+    "avg_fg3", "avg_fg3a", "avg_opp_fg3", "avg_opp_fg3a", "avg_opp_pts", "avg_pts", "avg_win",
+    "back_to_back_road", "distance_from_last_game", "drb_pct", "efg_pct", "fg3_pct", "ft_factor",
+    "game_number", "high_elevation", "margin", "moved_overnight", "opp_drb_pct", "opp_efg_pct",
+    "opp_fg3_pct", "opp_ft_factor", "opp_orb_pct", "opp_tov_pct", "orb_pct", "played_road_last_night",
+    "pts", "rest_days", "team", "time_zone_diff", "tov_pct",
+]
+
 
 def matchups(form: DataFrame, odds: DataFrame) -> DataFrame:
     """One row per game and betting row: both clubs' form side by side and the line.
@@ -38,6 +48,12 @@ def feature_matrix(matched: DataFrame, warmup_games: int = 20) -> DataFrame:
     )
 
 
+def published_feature_matrix(fm: DataFrame) -> DataFrame:
+    """The feature matrix narrowed to its published columns: game, both sides, margin and line."""
+    sides = [f"{c}_{side}" for side in ("home", "away") for c in MATRIX_SIDE_COLUMNS]
+    return fm.select(*GAME_COLUMNS, *sides, "away_margin", *LINE_COLUMNS)
+
+
 def labelled(fm: DataFrame) -> DataFrame:
     """Feature-matrix rows with a line and no push, with residual and home-cover label."""
     return (

@@ -67,6 +67,11 @@ def team_context(spark: SparkSession, base: str) -> DataFrame:
     return Chain(spark, base).team_context
 
 
+def feature_matrix(spark: SparkSession, base: str) -> DataFrame:
+    """Matchups with a betting row where both clubs are past their twentieth game."""
+    return matchups.published_feature_matrix(Chain(spark, base).feature_matrix())
+
+
 def model_table(spark: SparkSession, base: str) -> DataFrame:
     """Labelled model input: one row per non-push game with a line and 45 features."""
     return Chain(spark, base).model_table()

@@ -54,8 +54,8 @@ def sql(name: str) -> str:
     return f"WITH {ctes}\nSELECT * FROM (\n{body}\n)"
 
 
-# Queries with a reference statement (helper views such as the feature matrix are not queries).
-HELPERS = {"feature_matrix"}
+# Statements that only serve other statements, not published queries.
+HELPERS: set[str] = set()
 
 
 def all_sql() -> dict[str, str]:
