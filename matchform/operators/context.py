@@ -126,7 +126,7 @@ def team_form(team_games: DataFrame, teams: DataFrame, cities: DataFrame, dist:
     Games after ``max_games`` (the regular season's length) are dropped after the means.
     """
     rows = _schedule(team_games, teams, cities, dist, odds, with_form=True, include_current=include_current)
-    rows = rows.withColumns(ratio_columns())
+    rows = with_opponent_rest(rows.withColumns(ratio_columns()))
     if max_games is not None:
         rows = rows.filter(F.col("game_number") <= max_games)
-    return with_opponent_rest(rows).select(*CONTEXT_COLUMNS, *FORM_COLUMNS, *ratio_columns().keys())
+    return rows.select(*CONTEXT_COLUMNS, *FORM_COLUMNS, *ratio_columns().keys())

@@ -67,6 +67,11 @@ def team_context(spark: SparkSession, base: str) -> DataFrame:
     return Chain(spark, base).team_context
 
 
+def team_form(spark: SparkSession, base: str) -> DataFrame:
+    """Club games with season-to-date means of earlier games and efficiency ratios (games 1-81)."""
+    return Chain(spark, base).team_form()
+
+
 def feature_matrix(spark: SparkSession, base: str) -> DataFrame:
     """Matchups with a betting row where both clubs are past their twentieth game."""
     return matchups.published_feature_matrix(Chain(spark, base).feature_matrix())

@@ -19,18 +19,27 @@ def _files() -> dict[str, Path]:
 
 
 def _body(name: str, files: dict[str, Path]) -> str:
+    # The same-game-inclusive variants differ from the published chain only in the running
+    # frame of the means, and in reading the inclusive stage before them.
+    if name == "team_form_inclusive":
+        return _body("team_form", files).replace("AND 1 PRECEDING)", "AND CURRENT ROW)")
     if name == "feature_matrix_inclusive":
-        return _body("feature_matrix", files).replace("AND 1 PRECEDING)", "AND CURRENT ROW)")
+        return _body("feature_matrix", files).replace("team_form ", "team_form_inclusive ")
     if name == "model_table_inclusive":
         return _body("model_table", files).replace("FROM feature_matrix", "FROM feature_matrix_inclusive")
     return files[name].read_text()
 
 
+INCLUSIVE_USES = {
+    "team_form_inclusive": ["team_context"],
+    "feature_matrix_inclusive": ["team_form_inclusive", "odds_games"],
+    "model_table_inclusive": ["feature_matrix_inclusive"],
+}
+
+
 def _uses(name: str, files: dict[str, Path]) -> list[str]:
-    if name == "model_table_inclusive":
-        return ["feature_matrix_inclusive"]
-    if name == "feature_matrix_inclusive":
-        return _uses("feature_matrix", files)
+    if name in INCLUSIVE_USES:
+        return INCLUSIVE_USES[name]
     m = re.match(r"--\s*uses:\s*(.*)", _body(name, files))
     return [u.strip() for u in m.group(1).split(",")] if m else []
 
