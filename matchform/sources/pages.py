@@ -114,28 +114,40 @@ def _page_checks(pages: DataFrame) -> DataFrame:
     )
 
 
-def _box_rows(pages: DataFrame) -> DataFrame:
-    """All body rows of the away (table 0) and home (table 2) player tables of readable pages."""
-    sides = F.array(
-        F.struct(F.lit("away").alias("side"), F.get("_tables", 0).alias("table")),
-        F.struct(F.lit("home").alias("side"), F.get("_tables", 2).alias("table")),
-    )
-    per_side = pages.select("page_url", F.inline(sides))
-    rows = per_side.select(
-        "page_url", "side",
-        F.posexplode(F.regexp_extract_all(F.regexp_extract("table", BODY, 1), F.lit(ROW), 1)).alias("row_pos", "row"),
+def _side_rows(table: Column, side: str) -> Column:
+    """Body rows of one player table as structs (side, row_pos, name, cells)."""
+    rows = F.regexp_extract_all(F.regexp_extract(table, BODY, 1), F.lit(ROW), 1)
+    return F.transform(rows, lambda r, i: F.struct(
+        F.lit(side).alias("side"),
+        i.alias("row_pos"),
+        strip_tags(F.regexp_extract(r, HEAD_CELL, 1)).alias("name"),
+        F.transform(F.regexp_extract_all(r, F.lit(CELL), 1), lambda c: strip_tags(c)).alias("cells"),
+    ))
+
+
+def box_fetches(pages: DataFrame) -> DataFrame:
+    """Each fetch with its quarantine reason and, when readable, its extracted body rows.
+
+    Extraction runs per fetch, before any shuffle, so choosing the latest fetch of each page
+    moves the extracted rows instead of whole pages.
+    """
+    checked = _page_checks(pages.select("page_url", "fetched_at", "http_status", "html"))
+    rows = F.concat(_side_rows(F.get("_tables", 0), "away"), _side_rows(F.get("_tables", 2), "home"))
+    return checked.select(
+        "page_url", "fetched_at", "http_status", "reason",
+        F.when(F.col("reason").isNull(), rows).alias("rows"),
     )
-    return rows.select(
-        "page_url", "side", F.col("row_pos").cast("int").alias("row_pos"),
-        strip_tags(F.regexp_extract("row", HEAD_CELL, 1)).alias("name"),
-        F.transform(F.regexp_extract_all("row", F.lit(CELL), 1), lambda c: strip_tags(c)).alias("cells"),
-    ).filter(~F.col("name").isin(*BOX_MARKER_ROWS))
+
+
+def _box_rows(fetches: DataFrame) -> DataFrame:
+    """Body rows of the given fetches, header and footer rows dropped."""
+    return fetches.select("page_url", F.inline("rows")).filter(~F.col("name").isin(*BOX_MARKER_ROWS))
 
 
 def readable_box_pages(pages: DataFrame) -> DataFrame:
-    """The latest successful fetch of each box-score page, with its tables and reason."""
+    """The latest successful fetch of each box-score page, with its reason and extracted rows."""
     ok = pages.filter((F.col("http_status") == 200) & F.col("html").isNotNull())
-    return _page_checks(latest_fetch(ok.select("page_url", "fetched_at", "http_status", "html")))
+    return latest_fetch(box_fetches(ok))
 
 
 def boxscore_lines(pages: DataFrame) -> DataFrame:
@@ -145,8 +157,7 @@ def boxscore_lines(pages: DataFrame) -> DataFrame:
     cells and pages that are cut off or lack a player table give no rows; they are listed by
     :func:`page_quarantine`.
     """
-    readable = readable_box_pages(pages).filter(F.col("reason").isNull())
-    rows = _box_rows(readable)
+    rows = _box_rows(readable_box_pages(pages).filter(F.col("reason").isNull()))
     n = F.size("cells")
     played = n >= 20
 
@@ -171,7 +182,7 @@ def page_quarantine(pages: DataFrame) -> DataFrame:
     (no closing html tag), ``missing_table`` (table 0 or 2 absent), and per row ``bad_row``
     (2 to 19 cells). A page with a page-level reason has no row-level entries.
     """
-    checked = _page_checks(latest_fetch(pages.select("page_url", "fetched_at", "http_status", "html")))
+    checked = latest_fetch(box_fetches(pages))
     page_level = checked.filter(F.col("reason").isNotNull()).select(
         "page_url", "reason", F.lit(None).cast("int").alias("row_pos"),
     )
