@@ -11,7 +11,7 @@ import re
 from pathlib import Path
 
 _ROOT = Path(__file__).resolve().parent.parent
-_DIRS = [_ROOT / "operators", _ROOT / "sources"]
+_DIRS = [_ROOT / "operators", _ROOT / "sources", _ROOT / "streaming", _ROOT / "ml"]
 
 
 def _files() -> dict[str, Path]:
