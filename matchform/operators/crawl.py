@@ -61,10 +61,10 @@ def crawl_coverage(games: DataFrame, pages: DataFrame) -> DataFrame:
 
     A page is usable when some fetch of it succeeded with a body holding both player tables.
     """
-    from ..sources.pages import TABLE
+    from ..sources.pages import TABLE, spread_for_parsing
 
     usable = (
-        pages.filter((F.col("http_status") == 200) & F.col("html").isNotNull())
+        spread_for_parsing(pages.select("page_url", "http_status", "html")).filter((F.col("http_status") == 200) & F.col("html").isNotNull())
         .filter(F.size(F.regexp_extract_all("html", F.lit(TABLE), 1)) >= 3)
         .select(F.col("page_url").alias("box_url"))
         .distinct()

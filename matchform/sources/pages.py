@@ -33,6 +33,19 @@ def strip_tags(c: Column) -> Column:
     return F.trim(F.regexp_replace(c, "<[^>]*>", ""))
 
 
+def spread_for_parsing(pages: DataFrame) -> DataFrame:
+    """Spreads a batch of pages over all cores when its scan yields fewer partitions than cores.
+
+    Parsing costs CPU per page, and a landed file with few row groups would otherwise be parsed
+    by a few tasks. Large inputs already arrive in many partitions and are left as they are, so
+    no shuffle is added where the data is big.
+    """
+    cores = pages.sparkSession.sparkContext.defaultParallelism
+    if pages.rdd.getNumPartitions() >= cores:
+        return pages
+    return pages.repartition(cores)
+
+
 def latest_fetch(pages: DataFrame, key: str = "page_url", order: str = "fetched_at") -> DataFrame:
     """Keeps the latest fetch of each page."""
     w = Window.partitionBy(key).orderBy(F.col(order).desc())
@@ -99,7 +112,7 @@ def scoreboard_games(pages: DataFrame, site: str = "https://boxscores.example.ne
 
     Only the latest fetch of each page counts, and a game listed twice is kept once.
     """
-    cols = pages.select("page_url", "league", "crawl_day", "fetched_at", "html")
+    cols = spread_for_parsing(pages.select("page_url", "league", "crawl_day", "fetched_at", "html"))
     return games_of_latest(fetch_games(cols, site))
 
 
@@ -131,7 +144,7 @@ def box_fetches(pages: DataFrame) -> DataFrame:
     Extraction runs per fetch, before any shuffle, so choosing the latest fetch of each page
     moves the extracted rows instead of whole pages.
     """
-    checked = _page_checks(pages.select("page_url", "fetched_at", "http_status", "html"))
+    checked = _page_checks(spread_for_parsing(pages.select("page_url", "fetched_at", "http_status", "html")))
     rows = F.concat(_side_rows(F.get("_tables", 0), "away"), _side_rows(F.get("_tables", 2), "home"))
     return checked.select(
         "page_url", "fetched_at", "http_status", "reason",
