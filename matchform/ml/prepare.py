@@ -49,6 +49,11 @@ def standardize(rows: DataFrame, width: int | None = None) -> DataFrame:
     if width is None:
         width = len(rows.select("features").first()[0])
     means, sds = feature_moments(rows, width)
+    return scale_with(rows, means, sds)
+
+
+def scale_with(rows: DataFrame, means: list[float], sds: list[float]) -> DataFrame:
+    """Scales features with given means and deviations (for instance those of training rows only)."""
     m = F.array(*[F.lit(float(v or 0.0)) for v in means])
     s = F.array(*[F.lit(float(v or 0.0)) for v in sds])
     z = F.transform("features", lambda x, i: F.when(s[i] > 0, (x - m[i]) / s[i]).otherwise(F.lit(0.0)))

@@ -294,6 +294,15 @@ def logistic_regression(spark: SparkSession, base: str, C: float = 1.0, penalty:
     return models.cv_accuracy(model_rows(spark, base), models.logistic(C, penalty, fit_intercept))
 
 
+def backtest_accuracy(spark: SparkSession, base: str, C: float = 1.0, penalty: str = "l2") -> DataFrame:
+    """Accuracy per season of a logistic classifier fitted on all earlier seasons only."""
+    from ..ml import models, prepare
+    from ..session import materialize
+
+    rows = prepare.assemble_features(materialize(Chain(spark, base).model_table()), "base")
+    return models.season_backtest(rows, models.logistic(C, penalty))
+
+
 def linear_svm(spark: SparkSession, base: str, C: float = 1.0) -> DataFrame:
     """Held-out accuracy per fold of a soft-margin linear classifier on the base features."""
     from ..ml import models

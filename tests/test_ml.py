@@ -161,3 +161,16 @@ def test_settings_are_seeded_and_distinct():
     a = search.sample_settings(search.TREE_SPACE, 10, seed=4)
     assert a == search.sample_settings(search.TREE_SPACE, 10, seed=4)
     assert len({tuple(s.items()) for s in a}) == 10
+
+
+def test_season_backtest_learns_from_earlier_seasons_only(spark):
+    rng = np.random.default_rng(9)
+    rows = []
+    for season in (2021, 2022, 2023):
+        x = rng.normal(size=(150, 3)) * np.array([1.0, 3.0, 0.5]) + np.array([2.0, 0.0, -1.0])
+        y = (x[:, 0] - 2.0 > 0).astype(float)
+        rows += [(season, [float(v) for v in x[i]], float(y[i])) for i in range(150)]
+    df = spark.createDataFrame(rows, "season int, features array<double>, label double")
+    got = [tuple(r) for r in models.season_backtest(df, models.logistic(10.0, "l2")).orderBy("season").collect()]
+    assert [(s, t, n) for s, t, n, _ in got] == [(2022, 150, 150), (2023, 300, 150)]
+    assert all(acc > 0.9 for *_, acc in got)
