@@ -28,29 +28,70 @@ def with_game_key(lines: DataFrame) -> DataFrame:
     })
 
 
-def canonicalize(lines: DataFrame) -> DataFrame:
-    """Adds ``canonical_id`` (the id spelling on the game's lowest-``seq`` line) and ``name_key``.
+LINE_KEY = [*GAME_KEY, "team", "name_key"]
+
+# Raw columns a resolved line keeps: everything the typed player-game row is built from.
+LINE_PAYLOAD = [
+    "game_id", "game_date", "opponent", "name", "started", "outcome", "team_score", "opp_score",
+    "minutes", "plus_minus", *STATS,
+]
+
+
+def resolve_repeats(rows: DataFrame, payload: list[str]) -> DataFrame:
+    """One row per (game, club, player name): the highest-``seq`` line, with its game's first id.
 
-    Rows are hash-partitioned once by game; the later per-line window reuses that partitioning.
+    ``rows`` holds the game key, ``team``, ``name_key``, ``seq``, ``id_seq``, ``id_spelling`` and
+    the ``payload`` columns. The result keeps the latest line's ``seq`` and payload, and replaces
+    ``id_spelling``/``id_seq`` by the game's lowest-``id_seq`` spelling.
+
+    Copies of a line are collapsed by an aggregation (``max_by``/``min_by``), which Spark
+    combines on the map side before the shuffle, so a line repeated any number of times never
+    reaches one task whole. The game-level id choice then runs over the collapsed rows only.
     """
+    per_line = rows.groupBy(*LINE_KEY).agg(
+        F.max_by(F.struct("seq", *payload), "seq").alias("_latest"),
+        F.min_by("id_spelling", "id_seq").alias("_first_id"),
+        F.min("id_seq").alias("_first_seq"),
+    )
     game = Window.partitionBy(*GAME_KEY)
+    return per_line.select(
+        *LINE_KEY, "_latest.*",
+        F.min_by("_first_id", "_first_seq").over(game).alias("id_spelling"),
+        F.min("_first_seq").over(game).alias("id_seq"),
+    )
+
+
+def keyed_lines(lines: DataFrame) -> DataFrame:
+    """Lines with their game key and name key; each line's own id spelling and ``seq`` as id fields."""
     return with_game_key(lines).withColumns({
-        "canonical_id": F.min_by("game_id", "seq").over(game),
         "name_key": text.name_key(F.col("name")),
+        "id_seq": F.col("seq"),
+        "id_spelling": F.col("game_id"),
     })
 
 
-def latest_lines(lines: DataFrame) -> DataFrame:
-    """Keeps one line per game, club and player name: the one with the highest ``seq``."""
-    per_line = Window.partitionBy(*GAME_KEY, "team", "name_key").orderBy(F.col("seq").desc())
-    return (
-        canonicalize(lines)
-        .withColumn("_rank", F.row_number().over(per_line))
-        .filter("_rank = 1")
-        .drop("_rank")
+def canonicalize(lines: DataFrame) -> DataFrame:
+    """Adds ``canonical_id`` (the id spelling on the game's lowest-``seq`` line) and ``name_key``.
+
+    The first spelling per game is an aggregation (combined map-side) joined back on the game
+    key, null-safe so lines with a missing date or club keep their own group. A game holding a
+    large share of the lines is a skewed join partition that adaptive execution splits.
+    """
+    keyed = with_game_key(lines)
+    firsts = keyed.groupBy(*GAME_KEY).agg(F.min_by("game_id", "seq").alias("canonical_id"))
+    firsts = firsts.select(*[F.col(k).alias(f"_f_{k}") for k in GAME_KEY], "canonical_id")
+    cond = [keyed[k].eqNullSafe(firsts[f"_f_{k}"]) for k in GAME_KEY]
+    return keyed.join(firsts, cond).drop(*[f"_f_{k}" for k in GAME_KEY]).withColumn(
+        "name_key", text.name_key(F.col("name"))
     )
 
 
+def latest_lines(lines: DataFrame) -> DataFrame:
+    """Keeps one line per game, club and player name (the highest ``seq``), with ``canonical_id``."""
+    resolved = resolve_repeats(keyed_lines(lines), LINE_PAYLOAD)
+    return resolved.withColumn("canonical_id", F.col("id_spelling"))
+
+
 def _typed_exprs(game_id: str = "canonical_id") -> dict:
     d = text.parse_mdy(F.col("game_date"))
     gid = F.col(game_id)
