@@ -8,11 +8,12 @@ instead of failing the job.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..config import BOX_CELL_POSITIONS, STATS
 from ..functions import text
+from ..operators.latest import first_per_key, latest_per_key
 
 GAME_BLOCK_OPEN = '<div class="game_summary expanded nohover">'
 TABLE = r"(?s)<table[^>]*>(.*?)</table>"
@@ -47,9 +48,8 @@ def spread_for_parsing(pages: DataFrame) -> DataFrame:
 
 
 def latest_fetch(pages: DataFrame, key: str = "page_url", order: str = "fetched_at") -> DataFrame:
-    """Keeps the latest fetch of each page."""
-    w = Window.partitionBy(key).orderBy(F.col(order).desc())
-    return pages.withColumn("_r", F.row_number().over(w)).filter("_r = 1").drop("_r")
+    """Keeps the latest fetch of each page (see :mod:`matchform.operators.latest`)."""
+    return latest_per_key(pages, [key], order)
 
 
 def fetch_games(pages: DataFrame, site: str = "https://boxscores.example.net") -> DataFrame:
@@ -103,8 +103,12 @@ def games_of_latest(fetches: DataFrame) -> DataFrame:
     games = latest.select("page_url", "fetched_at", F.explode("games").alias("g")).select(
         "page_url", "fetched_at", "g.*"
     )
-    once = Window.partitionBy("game_id").orderBy(F.col("fetched_at").desc(), "page_url", "block_no")
-    return games.withColumn("_r", F.row_number().over(once)).filter("_r = 1").select(*GAME_FIELDS)
+    # Latest fetch first (a missing fetch time last), then the smaller page address and block.
+    order = F.struct(
+        F.col("fetched_at").isNull(), -F.unix_micros(F.col("fetched_at").cast("timestamp")),
+        F.col("page_url"), F.col("block_no"),
+    )
+    return first_per_key(games, ["game_id"], order).select(*GAME_FIELDS)
 
 
 def scoreboard_games(pages: DataFrame, site: str = "https://boxscores.example.net") -> DataFrame:

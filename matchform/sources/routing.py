@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import text
+from ..operators.latest import latest_per_key
 
 DISTANCE_TEXT = "$.rows[0].elements[0].distance.text"
 
@@ -22,8 +23,7 @@ def distances(responses: DataFrame) -> DataFrame:
         "requested_at",
         text.parse_distance_km(F.get_json_object("body", DISTANCE_TEXT)).alias("distance_km"),
     ).filter(F.col("distance_km").isNotNull())
-    w = Window.partitionBy("city_a", "city_b").orderBy(F.col("requested_at").desc())
-    return parsed.withColumn("_r", F.row_number().over(w)).filter("_r = 1").select("city_a", "city_b", "distance_km")
+    return latest_per_key(parsed, ["city_a", "city_b"], "requested_at").select("city_a", "city_b", "distance_km")
 
 
 def both_directions(dist: DataFrame) -> DataFrame:
