@@ -8,6 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from matchform.llm.jaccard_join import near_duplicates
 from matchform.llm.line_dedup import dedup_lines
 from matchform.llm.substring_dedup import dedup_passages
 
@@ -28,3 +29,8 @@ def passage_dedup(spark: SparkSession, folder: str) -> DataFrame:
     out = dedup_passages(_documents(spark, folder), min_words=20)
     words = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), r"[ \t\n\x0B\f\r]+", " "))
     return out.select("doc_id", "passage_dedup.n_words", "passage_dedup.n_removed", F.sha2(words.cast("binary"), 256).alias("kept_sha256"))
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of near-identical documents that each document belongs to: 4-word shingles, similarity 0.85."""
+    return near_duplicates(_documents(spark, folder), words=4, percent=85)
