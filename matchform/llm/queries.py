@@ -8,6 +8,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from matchform.llm.byte_bpe import encode
+from matchform.llm.decontamination import decontaminate
 from matchform.llm.jaccard_join import near_duplicates
 from matchform.llm.line_dedup import dedup_lines
 from matchform.llm.substring_dedup import dedup_passages
@@ -34,3 +36,19 @@ def passage_dedup(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """The group of near-identical documents that each document belongs to: 4-word shingles, similarity 0.85."""
     return near_duplicates(_documents(spark, folder), words=4, percent=85)
+
+
+def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Token ids of every document and the text they decode to, as digests."""
+    out = encode(_documents(spark, folder), decode=True)
+    return out.select("doc_id", "n_tokens", F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of each document lie in 10-word passages of benchmark items, and which items these are."""
+    items = spark.read.parquet(f"{folder}/benchmark.parquet")
+    out = decontaminate(_documents(spark, folder), items, size=10).select("doc_id", "contamination.*")
+    return out.select(
+        "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ",").cast("binary"), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"),
+    )
