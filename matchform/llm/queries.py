@@ -8,6 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from matchform.llm import toxicity
 from matchform.llm.byte_bpe import encode
 from matchform.llm.decontamination import decontaminate
 from matchform.llm.jaccard_join import near_duplicates
@@ -52,3 +53,12 @@ def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
         F.sha2(F.array_join("items", ",").cast("binary"), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"),
     )
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Probability that each document is toxic. A third of the documents, by id, is held out of training."""
+    docs = _documents(spark, folder)
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    labels = spark.read.parquet(f"{folder}/labels.parquet").where(~held_out)
+    out, score = toxicity.score(docs, toxicity.fit(docs, labels))
+    return out.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), score.alias("score"), (score >= 0.7).cast("int").alias("predicted"))

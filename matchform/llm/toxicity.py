@@ -7,7 +7,6 @@ most n-grams with known words. A document is as toxic as its most toxic stretch,
 
 from __future__ import annotations
 
-import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -17,12 +16,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matchform.llm.frames import fresh
-from matchform.llm.words import NON_ALNUM, chunks, texts_of
+from matchform.llm.words import NON_ALNUM, chunks, mix, texts_of
 
 #: Labelled documents of each class that training reads, about. A larger table is thinned by a hash of the id.
-SAMPLE = 4_000
+SAMPLE = 3_000
 BUCKETS = 1 << 17
-WIDTH = 16
+WIDTH = 8
 STRETCH = 12
 #: Words whose scores a task remembers at a time.
 REMEMBERED = 400_000
@@ -34,18 +33,25 @@ def words_of(text: bytes) -> list[bytes]:
     return text.lower().translate(_TO_BLANK).split()
 
 
-def ngrams(word: bytes) -> list[int]:
-    """Buckets of the word's character n-grams (3 to 5, with marks at both ends), the whole word included."""
-    marked = f"<{word.decode('utf-8', 'replace')[:100]}>"
-    grams = {marked[i : i + n] for n in (3, 4, 5) for i in range(len(marked) - n + 1)} | {marked, f"{word!r}"}
-    return [zlib.crc32(g.encode()) % BUCKETS for g in grams]
-
-
-def _flat(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """All words' buckets in a row, and where each word's begin."""
-    lists = [ngrams(w) for w in words]
-    starts = np.cumsum([0, *map(len, lists)])
-    return np.fromiter((b for own in lists for b in own), np.int64, starts[-1]), starts
+def ngrams(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """Buckets of every word's n-grams (3 to 6 bytes, with marks at both ends) and of the whole word, and where each word's begin."""
+    joined = b"".join(b"<%b>" % w for w in words) + bytes(8)
+    eight = np.ndarray((len(joined) - 7,), "<u8", joined, strides=(1,))
+    sizes = np.array([len(w) + 2 for w in words], np.int64)
+    first = np.cumsum(sizes) - sizes
+    counts = {n: np.maximum(sizes - n + 1, 0) for n in (3, 4, 5, 6)}
+    starts = np.concatenate([[0], np.cumsum(sum(counts.values()) + 1)])
+    out, place = np.empty(starts[-1], np.int64), starts[:-1].copy()
+    for n, many in counts.items():
+        order = np.arange(many.sum()) - np.repeat(np.cumsum(many) - many, many)
+        gram = mix((eight[np.repeat(first, many) + order] & np.uint64((1 << 8 * n) - 1)) + np.uint64(n))
+        out[np.repeat(place, many) + order] = gram % np.uint64(BUCKETS)
+        place += many
+        if n == 3 and len(words):
+            whole = np.add.reduceat(mix(gram + order.astype(np.uint64)), np.cumsum(many) - many)
+    if len(words):
+        out[place] = whole % np.uint64(BUCKETS)
+    return out, starts
 
 
 def _stretches(n: int) -> list[tuple[int, int]]:
@@ -61,13 +67,16 @@ class Model:
     bias: float
     slope: float
     offset: float
+    blank: float
 
     def word_pulls(self, words: list[bytes]) -> np.ndarray:
-        buckets, starts = _flat(words)
+        buckets, starts = ngrams(words)
         return np.add.reduceat(self.pull[buckets], starts[:-1]) / np.diff(starts) if len(words) else np.zeros(0)
 
     def logit(self, pulls: np.ndarray) -> float:
-        """Of a document, from its words' pulls: that of its highest stretch. Without words it is the bias alone."""
+        """Of a document, from its words' pulls: that of its highest stretch. Without words, a usual clean document's."""
+        if not len(pulls):
+            return self.blank
         total = np.concatenate([[0.0], np.cumsum(pulls)])
         first = np.arange(0, max(len(pulls) - STRETCH // 2, 1), STRETCH // 2)
         end = np.minimum(first + STRETCH, len(pulls))
@@ -81,17 +90,18 @@ def train(texts: list[bytes], labels: np.ndarray, epochs: int = 12, rate: float
     """Fits n-gram vectors and softmax together, with AdaGrad, on stretches of the labelled texts.
 
     At first every stretch carries its document's label. Later passes keep only each document's highest stretch: the one
-    that makes a toxic document toxic, and the likeliest mistake in a clean one.
+    that makes a toxic document toxic, and the likeliest mistake in a clean one. Every fifth document is kept out of this
+    and calibrates the probabilities, both classes counting alike.
     """
     rng = np.random.default_rng(seed)
     split = [words_of(t) for t in texts]
     vocabulary = {w: i for i, w in enumerate({w for own in split for w in own})}
-    buckets, starts = _flat([*vocabulary])
+    buckets, starts = ngrams([*vocabulary])
     sizes = np.diff(starts)
     ids = [np.array([vocabulary[w] for w in own], np.int64) for own in split]
-    spans = [(d, a, b) for d, own in enumerate(ids) if len(own) for a, b in _stretches(len(own))]
+    spans = [(d, a, b) for d, own in enumerate(ids) if len(own) and d % 5 for a, b in _stretches(len(own))]
     doc, low, high = np.array(spans, np.int64).reshape(-1, 3).T
-    vectors, step = rng.normal(0, 0.1, (BUCKETS, WIDTH)), np.full(BUCKETS, 1e-3)
+    vectors, step = rng.normal(0, 0.1, (BUCKETS, WIDTH)).astype(np.float32), np.full(BUCKETS, 1e-3, np.float32)
     out, bias, out_step = rng.normal(0, 0.1, (2, WIDTH)), np.zeros(2), 1e-3
 
     def highest() -> np.ndarray:
@@ -104,16 +114,16 @@ def train(texts: list[bytes], labels: np.ndarray, epochs: int = 12, rate: float
         return order[np.flatnonzero(np.diff(doc[order], append=-1))]
 
     for epoch in range(epochs if len(doc) else 0):
-        chosen = rng.permutation(len(doc))[: 8 * len(ids)] if epoch < epochs // 3 else rng.permutation(highest())
-        for lo in range(0, len(chosen), 256):
-            part = chosen[lo : lo + 256]
+        chosen = rng.permutation(len(doc))[: 4 * len(ids)] if epoch < epochs // 3 else rng.permutation(highest())
+        for lo in range(0, len(chosen), 512):
+            part = chosen[lo : lo + 512]
             tokens = [ids[doc[s]][low[s] : high[s]] for s in part]
             word = np.concatenate(tokens)
             row = np.repeat(np.arange(len(part)), [len(t) for t in tokens])
             many = sizes[word]
             begin = np.cumsum(many) - many
             gram = buckets[np.arange(many.sum()) - np.repeat(begin - starts[word], many)]
-            weight = np.repeat(1 / many / (high - low)[part][row], many)
+            weight = np.repeat((1 / many / (high - low)[part][row]).astype(np.float32), many)
             row = np.repeat(row, many)
             first = np.searchsorted(row, np.arange(len(part)))
             hidden = np.add.reduceat(vectors[gram] * weight[:, None], first)
@@ -121,7 +131,7 @@ def train(texts: list[bytes], labels: np.ndarray, epochs: int = 12, rate: float
             p = np.exp(logits - logits.max(1, keepdims=True))
             p /= p.sum(1, keepdims=True)
             p[np.arange(len(part)), labels[doc[part]]] -= 1
-            back = (p @ out)[row] * weight[:, None]
+            back = (p @ out).astype(np.float32)[row] * weight[:, None]
             touched, slot = np.unique(gram, return_inverse=True)
             order = np.argsort(slot, kind="stable")
             change = np.add.reduceat(back[order], np.searchsorted(slot[order], np.arange(len(touched))))
@@ -131,12 +141,15 @@ def train(texts: list[bytes], labels: np.ndarray, epochs: int = 12, rate: float
             out_step += (grad**2).mean()
             out -= rate * grad / np.sqrt(out_step)
             bias -= rate * p.mean(0)
-    model = Model(vectors @ (out[1] - out[0]), float(bias[1] - bias[0]), 1.0, 0.0)
-    pulls = model.word_pulls([*vocabulary])
-    x = np.array([model.logit(pulls[own]) for own in ids])
+    model = Model(vectors @ (out[1] - out[0]), float(bias[1] - bias[0]), 1.0, 0.0, 0.0)
+    pulls = np.add.reduceat(model.pull[buckets], starts[:-1]) / sizes if len(vocabulary) else np.zeros(0)
+    x = np.array([model.logit(pulls[own]) if len(own) else np.nan for own in ids])
+    model.blank = float(np.median(clean)) if len(clean := x[(labels == 0) & ~np.isnan(x)]) else 0.0
+    x, labels = np.where(np.isnan(x), model.blank, x)[::5], labels[::5]
+    even = np.where(labels == 1, (labels == 0).sum() / max((labels == 1).sum(), 1), 1.0)
     for _ in range(200 if len(set(labels.tolist())) == 2 else 0):
         p = model.probability(x)
-        w, z = p * (1 - p) + 1e-6, labels - p
+        w, z = even * (p * (1 - p) + 1e-6), even * (labels - p)
         scale = np.array([[(w * x * x).sum() + 1e-2, (w * x).sum()], [(w * x).sum(), w.sum() + 1e-2]])
         move = np.linalg.solve(scale, [(z * x).sum() - 1e-2 * (model.slope - 1), z.sum() - 1e-2 * model.offset])
         model.slope, model.offset = float(model.slope + np.clip(move[0], -1, 1)), float(model.offset + np.clip(move[1], -1, 1))
@@ -151,7 +164,7 @@ def fit(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: st
     known = labels.where(F.col(label_col).isin(0, 1) & F.col(id_col).isNotNull()).groupBy(id_col).agg(F.max(label_col).cast("int").alias("label"))
     counts = {r["label"]: r["count"] for r in known.groupBy("label").count().collect()}
     if len(counts) < 2:
-        return Model(np.zeros(BUCKETS), 0.0, 0.0, -30.0)
+        return Model(np.zeros(BUCKETS), 0.0, 0.0, -30.0, 0.0)
     share = F.pmod(F.xxhash64(F.col(id_col), F.lit(1)), F.lit(1 << 20)) / (1 << 20)
     chosen = known.where(share < F.when(F.col("label") == 1, sample / counts[1]).otherwise(sample / counts[0]))
     rows = docs.select(id_col, text_col).join(chosen, id_col).orderBy(id_col).select(text_col, "label").toArrow()
@@ -161,7 +174,7 @@ def fit(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: st
 def score(docs: DataFrame, model: Model, text_col: str = "text") -> tuple[DataFrame, Column]:
     """``docs`` with each text's probability of being toxic, and that column (``toxicity``, extended if taken).
 
-    Null and empty texts, and texts without words, get the probability that the model gives to no evidence.
+    Null and empty texts, and texts without words, get the probability of a usual clean document.
     """
     shared = docs.sparkSession.sparkContext.broadcast(tuple(vars(model).values()))
 
