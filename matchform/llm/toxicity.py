@@ -91,7 +91,7 @@ def train(texts: list[bytes], labels: np.ndarray, epochs: int = 12, rate: float
 
     At first every stretch carries its document's label. Later passes keep only each document's highest stretch: the one
     that makes a toxic document toxic, and the likeliest mistake in a clean one. Every fifth document is kept out of this
-    and calibrates the probabilities, both classes counting alike.
+    and calibrates the probabilities, the rarer class counting for more.
     """
     rng = np.random.default_rng(seed)
     split = [words_of(t) for t in texts]
@@ -146,7 +146,7 @@ def train(texts: list[bytes], labels: np.ndarray, epochs: int = 12, rate: float
     x = np.array([model.logit(pulls[own]) if len(own) else np.nan for own in ids])
     model.blank = float(np.median(clean)) if len(clean := x[(labels == 0) & ~np.isnan(x)]) else 0.0
     x, labels = np.where(np.isnan(x), model.blank, x)[::5], labels[::5]
-    even = np.where(labels == 1, (labels == 0).sum() / max((labels == 1).sum(), 1), 1.0)
+    even = np.where(labels == 1, np.sqrt((labels == 0).sum() / max((labels == 1).sum(), 1)), 1.0)
     for _ in range(200 if len(set(labels.tolist())) == 2 else 0):
         p = model.probability(x)
         w, z = even * (p * (1 - p) + 1e-6), even * (labels - p)
