@@ -12,7 +12,9 @@ from matchform.llm import toxicity
 from matchform.llm.byte_bpe import encode
 from matchform.llm.decontamination import decontaminate
 from matchform.llm.jaccard_join import near_duplicates
+from matchform.llm.licenses import scan_licenses
 from matchform.llm.line_dedup import dedup_lines
+from matchform.llm.quality import score_quality
 from matchform.llm.substring_dedup import dedup_passages
 
 
@@ -62,3 +64,20 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     labels = spark.read.parquet(f"{folder}/labels.parquet").where(~held_out)
     out, score = toxicity.score(docs, toxicity.fit(docs, labels))
     return out.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), score.alias("score"), (score >= 0.7).cast("int").alias("predicted"))
+
+
+def license_notices(spark: SparkSession, folder: str) -> DataFrame:
+    """License phrases and notices in every document."""
+    out = scan_licenses(_documents(spark, folder))
+    found = F.col("licenses")
+    return out.select(
+        "doc_id", found.n_words.alias("n_words"), F.size(found.phrase_starts).cast("long").alias("n_base"),
+        F.array_min(found.phrase_starts).alias("first_word"), F.array_max(found.phrase_starts).alias("last_word"),
+        F.array_join(found.phrase_labels, ",").alias("base_labels"), F.array_join(found.labels, ",").alias("labels"), found.score.alias("score"),
+    )
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Probability that each document is good text, and whether to keep it."""
+    out, score = score_quality(_documents(spark, folder))
+    return out.select("doc_id", score.alias("score"), (score >= 0.5).alias("keep"))

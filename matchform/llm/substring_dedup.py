@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from matchform.llm.frames import fresh, schema_with, with_text
 from matchform.llm.repeats import FILTER_BITS, is_repeated, repeated_hashes
 from matchform.llm.words import chunks, doc_grams, hash_words, mix, texts_of
-from matchform.session import materialize
 
 
 def _lowest(values: np.ndarray, width: int) -> np.ndarray:
@@ -84,20 +83,18 @@ def dedup_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
                         pa.array(anchors[keep].view(np.int64)),
                         pa.array(whole[keep].view(np.int64)),
                         pa.array((cuts - at[doc])[keep]),
+                        pa.array(lengths),
                         pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(windows[take].view(np.int64))),
                     ],
-                    names=[id_col, "anchor", "stretch", "start", "windows"],
+                    names=[id_col, "anchor", "stretch", "start", "n", "windows"],
                 )
 
-    found = materialize(narrow.mapInArrow(stretches, schema_with(docs, id_col, "anchor long, stretch long, start long, windows array<long>")))
+    found = narrow.mapInArrow(stretches, schema_with(docs, id_col, "anchor long, stretch long, start long, n long, windows array<long>"))
     firsts = found.groupBy("anchor", "stretch").agg(F.min(id_col).alias("first_id"))
     several = firsts.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1")
-    met = found.join(firsts, ["anchor", "stretch"])
-    repeated = met.where(F.col(id_col) > F.col("first_id")).select(id_col, "start", F.size("windows").cast("long").alias("n"))
-    single = (
-        met.where(F.col(id_col) == F.col("first_id")).join(several, "anchor", "left_semi")
-        .select(id_col, "anchor", "start", F.posexplode("windows").alias("i", "window"))
-    )
+    repeated = found.drop("windows").join(firsts, ["anchor", "stretch"]).where(F.col(id_col) > F.col("first_id")).select(id_col, "start", "n")
+    leads = firsts.join(several, "anchor", "left_semi").withColumnRenamed("first_id", id_col)
+    single = found.join(leads, [id_col, "anchor", "stretch"]).select(id_col, "anchor", "start", F.posexplode("windows").alias("i", "window"))
     earliest = single.groupBy("anchor", "window").agg(F.min(id_col).alias("first_id"), F.max(id_col).alias("last_id")).where("first_id < last_id")
     extended = (
         single.join(earliest, ["anchor", "window"]).where(F.col(id_col) > F.col("first_id"))
