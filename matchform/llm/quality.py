@@ -116,10 +116,10 @@ def score_quality(docs: DataFrame, text_col: str = "text", sample: int = SAMPLE)
 
     voted = docs.select(text_col, vote(text_col).alias("votes"))
     patterns = voted.groupBy("votes").count().collect()
-    table = np.array([p["votes"] for p in patterns]).reshape(len(patterns), -1)
     counts = np.array([p["count"] for p in patterns], float)
     weights = np.zeros(BUCKETS + 1)
-    if len(patterns):
+    if patterns:
+        table = np.array([p["votes"] for p in patterns])
         good = dict(zip(map(tuple, table.tolist()), weigh(table, counts).tolist()))
         share = F.pmod(F.xxhash64(text_col), F.lit(1 << 20)) / (1 << 20)
         rows = docs.where((share < sample / counts.sum()) & F.col(text_col).isNotNull()).select(text_col).toArrow()

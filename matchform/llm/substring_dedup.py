@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from matchform.llm.frames import fresh, schema_with, with_text
@@ -91,17 +91,18 @@ def dedup_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 
     found = narrow.mapInArrow(stretches, schema_with(docs, id_col, "anchor long, stretch long, start long, n long, windows array<long>"))
     firsts = found.groupBy("anchor", "stretch").agg(F.min(id_col).alias("first_id"))
-    several = firsts.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1")
-    repeated = found.drop("windows").join(firsts, ["anchor", "stretch"]).where(F.col(id_col) > F.col("first_id")).select(id_col, "start", "n")
-    leads = firsts.join(several, "anchor", "left_semi").withColumnRenamed("first_id", id_col)
-    single = found.join(leads, [id_col, "anchor", "stretch"]).select(id_col, "anchor", "start", F.posexplode("windows").alias("i", "window"))
-    earliest = single.groupBy("anchor", "window").agg(F.min(id_col).alias("first_id"), F.max(id_col).alias("last_id")).where("first_id < last_id")
-    extended = (
-        single.join(earliest, ["anchor", "window"]).where(F.col(id_col) > F.col("first_id"))
-        .select(id_col, (F.col("start") + F.col("i")).alias("start"), F.lit(1).cast("long").alias("n"))
-    )
+    contexts = firsts.groupBy("anchor").agg(F.count("*").alias("contexts"))
+    met = found.join(firsts.join(contexts, "anchor"), ["anchor", "stretch"])
+    # A stretch known from an earlier document goes whole; in a first one, single windows may still be known.
+    later = F.col(id_col) > F.col("first_id")
+    whole = F.array(F.struct(F.col("start"), F.col("n"), F.lit(None).cast("long").alias("window")))
+    single = F.transform("windows", lambda w, i: F.struct((F.col("start") + i).alias("start"), F.lit(1).cast("long").alias("n"), w.alias("window")))
+    parts = met.where(later | (F.col("contexts") > 1)).select(id_col, "anchor", F.explode(F.when(later, whole).otherwise(single)).alias("part"))
+    parts = parts.select(id_col, "part.*", F.when(F.col("part.window").isNull(), F.xxhash64(id_col, "part.start")).otherwise(F.col("anchor")).alias("anchor"))
+    known = F.col("window").isNull() | (F.col(id_col) > F.min(id_col).over(Window.partitionBy("anchor", "window")))
+    repeated = parts.withColumn("known", known).where("known")
     span_id, spans = fresh(docs, "span_id"), fresh(docs, "repeat_spans")
-    by_doc = repeated.unionAll(extended).groupBy(F.col(id_col).alias(span_id)).agg(F.collect_list(F.struct("start", "n")).alias(spans))
+    by_doc = repeated.groupBy(F.col(id_col).alias(span_id)).agg(F.collect_list(F.struct("start", "n")).alias(spans))
 
     @F.arrow_udf("text string, n_words long, n_removed long")
     def remove(texts: pa.Array, spans: pa.Array) -> pa.Array:

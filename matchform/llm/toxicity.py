@@ -115,8 +115,8 @@ def train(texts: list[bytes], labels: np.ndarray, epochs: int = 12, rate: float
 
     for epoch in range(epochs if len(doc) else 0):
         chosen = rng.permutation(len(doc))[: 4 * len(ids)] if epoch < epochs // 3 else rng.permutation(highest())
-        for lo in range(0, len(chosen), 512):
-            part = chosen[lo : lo + 512]
+        for lo in range(0, len(chosen), 64):
+            part = chosen[lo : lo + 64]
             tokens = [ids[doc[s]][low[s] : high[s]] for s in part]
             word = np.concatenate(tokens)
             row = np.repeat(np.arange(len(part)), [len(t) for t in tokens])
