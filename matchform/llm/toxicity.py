@@ -101,8 +101,9 @@ def train(texts: list[bytes], labels: np.ndarray, epochs: int = 12, rate: float
     ids = [np.array([vocabulary[w] for w in own], np.int64) for own in split]
     spans = [(d, a, b) for d, own in enumerate(ids) if len(own) and d % 5 for a, b in _stretches(len(own))]
     doc, low, high = np.array(spans, np.int64).reshape(-1, 3).T
-    vectors, step = rng.normal(0, 0.1, (BUCKETS, WIDTH)).astype(np.float32), np.full(BUCKETS, 1e-3, np.float32)
-    out, bias, out_step = rng.normal(0, 0.1, (2, WIDTH)), np.zeros(2), 1e-3
+    vectors, step = np.zeros((BUCKETS, WIDTH), np.float32), np.full(BUCKETS, 1e-3, np.float32)
+    # N-grams that training never sees keep a zero vector and so say nothing.
+    out, bias, out_step = rng.normal(0, 0.5, (2, WIDTH)), np.zeros(2), 1e-3
 
     def highest() -> np.ndarray:
         pull = vectors @ (out[1] - out[0])
