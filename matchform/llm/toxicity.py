@@ -7,6 +7,7 @@ most n-grams with known words. A document is as toxic as its most toxic stretch,
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -164,12 +165,26 @@ def fit(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: st
     """
     known = labels.where(F.col(label_col).isin(0, 1) & F.col(id_col).isNotNull()).groupBy(id_col).agg(F.max(label_col).cast("int").alias("label"))
     counts = {r["label"]: r["count"] for r in known.groupBy("label").count().collect()}
+    blind = Model(np.zeros(BUCKETS), 0.0, 0.0, -30.0, 0.0)
     if len(counts) < 2:
-        return Model(np.zeros(BUCKETS), 0.0, 0.0, -30.0, 0.0)
+        return blind
     share = F.pmod(F.xxhash64(F.col(id_col), F.lit(1)), F.lit(1 << 20)) / (1 << 20)
     chosen = known.where(share < F.when(F.col("label") == 1, sample / counts[1]).otherwise(sample / counts[0]))
-    rows = docs.select(id_col, text_col).join(chosen, id_col).orderBy(id_col).select(text_col, "label").toArrow()
-    return train(texts_of(rows[0]), rows["label"].to_numpy().astype(np.int64))
+    rows = docs.select(id_col, text_col).join(chosen, id_col).select(text_col, "label")
+
+    def learn(batches):
+        texts, known = [], []
+        for batch in batches:
+            texts += texts_of(batch.column(0))
+            known += batch.column(1).to_pylist()
+        if texts:
+            order = sorted(range(len(texts)), key=lambda i: (zlib.crc32(texts[i]), texts[i], known[i]))
+            model = train([texts[i] for i in order], np.array([known[i] for i in order]))
+            yield pa.record_batch([pa.array([x.tolist() if isinstance(x, np.ndarray) else x]) for x in vars(model).values()], names=[*vars(model)])
+
+    # The sample is bounded, so one task can hold it; a lost executor only repeats that task.
+    fitted = rows.repartition(1).mapInArrow(learn, "pull array<double>, bias double, slope double, offset double, blank double").toArrow().to_pylist()
+    return Model(**fitted[0] | {"pull": np.array(fitted[0]["pull"])}) if fitted else blind
 
 
 def score(docs: DataFrame, model: Model, text_col: str = "text") -> tuple[DataFrame, Column]:
