@@ -10,6 +10,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 INT_TEXT = r"^\s*[+-]?[0-9]+\s*$"
+NUMBER_TEXT = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
 BLANK_TEXT = r"^\s*$"
 
 
@@ -20,7 +21,7 @@ def to_int(c: Column) -> Column:
 
 def to_double(c: Column) -> Column:
     """Number text to double; empty, ``PK`` or other bad text to null."""
-    return c.try_cast("double")
+    return F.when(c.rlike(NUMBER_TEXT), c.try_cast("double"))
 
 
 def parse_mdy(c: Column) -> Column:

@@ -40,7 +40,9 @@ def crawled_player_games(lines: DataFrame, games: DataFrame) -> DataFrame:
 
 
 def combine_player_games(archived: DataFrame, crawled: DataFrame) -> DataFrame:
-    """Archived and crawled rows together; a (game_id, team, name) in both keeps the crawled row.
+    """Archived and crawled rows together; a (game_id, team, name) in both keeps the crawled rows.
+
+    Two players of one name in the same source both stay.
 
     The union is hash-partitioned by ``game_id`` once. The de-duplication here and the club
     aggregation that usually follows both group within a game, so they reuse that partitioning.
@@ -52,8 +54,8 @@ def combine_player_games(archived: DataFrame, crawled: DataFrame) -> DataFrame:
     )
     from pyspark.sql import Window
 
-    w = Window.partitionBy("game_id", "team", "name").orderBy(F.col("_src").desc())
-    return both.withColumn("_r", F.row_number().over(w)).filter("_r = 1").drop("_r", "_src")
+    w = Window.partitionBy("game_id", "team", "name")
+    return both.withColumn("_best", F.max("_src").over(w)).filter("_src = _best").drop("_best", "_src")
 
 
 def crawl_coverage(games: DataFrame, pages: DataFrame) -> DataFrame:

@@ -59,7 +59,7 @@ def fetch_games(pages: DataFrame, site: str = "https://boxscores.example.net") -
     empty array. A block whose names or scores cannot be read is left out.
     """
     d = text.parse_mdy(F.col("crawl_day"))
-    blocks = F.slice(F.split("html", GAME_BLOCK_OPEN), 2, 1_000_000)
+    blocks = F.filter(F.split("html", GAME_BLOCK_OPEN), lambda _, i: i > 0)
 
     def game(block: Column, i: Column) -> Column:
         rows = F.regexp_extract_all(F.regexp_extract(block, TABLE, 1), F.lit(ROW), 1)
