@@ -194,10 +194,8 @@ def late_lines(player_lines: DataFrame, teams: DataFrame, days: int = 14) -> Dat
     lines = canonicalize(player_lines).withColumns({"_d": d, "_delay": delay_s})
     late = lines.filter(F.col("_delay") > days * 86400)
     clubs = teams.select("team", "league")
-    from .dims import small
-
     return (
-        late.join(small(clubs), "team")
+        late.join(clubs, "team")
         .groupBy("league", text.season_of(F.col("_d")).alias("season"))
         .agg(
             F.count(F.lit(1)).alias("late_lines"),
@@ -209,14 +207,12 @@ def late_lines(player_lines: DataFrame, teams: DataFrame, days: int = 14) -> Dat
 
 def approx_distinct_players(player_lines: DataFrame, teams: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Approximate distinct players per league and season (HyperLogLog++, relative error ``rsd``)."""
-    from .dims import small
-
     key = text.name_key(F.col("name"))
     lines = player_lines.filter(~key.isin("team", "reserves")).select(
         "team", key.alias("name_key"), text.season_of(text.parse_mdy(F.col("game_date"))).alias("season"),
     )
     return (
-        lines.join(small(teams.select("team", "league")), "team")
+        lines.join(teams.select("team", "league"), "team")
         .groupBy("league", "season")
         .agg(F.approx_count_distinct("name_key", rsd).alias("players"))
     )

@@ -15,7 +15,6 @@ from ..config import FORM_SOURCES, TEAM_GAME_COLUMNS
 from ..functions import text
 from ..functions.ratios import ratio_columns
 from ..sources.routing import both_directions
-from .dims import small
 
 CONTEXT_COLUMNS = [
     *TEAM_GAME_COLUMNS,
@@ -46,9 +45,9 @@ def game_hours(odds: DataFrame) -> DataFrame:
 
 def _schedule(team_games: DataFrame, teams: DataFrame, cities: DataFrame, dist: DataFrame,
               odds: DataFrame, with_form: bool, include_current: bool) -> DataFrame:
-    clubs = small(teams.select("team", "city"))
-    places = small(cities.select("city", "zone", "elevation_m"))
-    pairs = small(both_directions(dist))
+    clubs = teams.select("team", "city")
+    places = cities.select("city", "zone", "elevation_m")
+    pairs = both_directions(dist)
 
     rows = (
         team_games.join(game_hours(odds), "game_id", "left")

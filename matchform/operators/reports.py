@@ -5,11 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from .dims import small
-
 
 def _league(team_games: DataFrame, teams: DataFrame) -> DataFrame:
-    return team_games.join(small(teams.select("team", "league")), "team")
+    return team_games.join(teams.select("team", "league"), "team")
 
 
 def season_standings(team_games: DataFrame, teams: DataFrame) -> DataFrame:
@@ -91,7 +89,7 @@ def missing_distance_pairs(ctx: DataFrame, dist: DataFrame) -> DataFrame:
         pair("game_city", "team_city"), pair("game_city", "last_city")
     )))).alias("p")).select("p.city_a", "p.city_b")
     counted = needs.groupBy("city_a", "city_b").agg(F.count(F.lit(1)).alias("uses"))
-    return counted.join(small(dist.select("city_a", "city_b")), ["city_a", "city_b"], "left_anti")
+    return counted.join(dist.select("city_a", "city_b"), ["city_a", "city_b"], "left_anti")
 
 
 def unmatched_odds(odds: DataFrame, team_games: DataFrame) -> DataFrame:

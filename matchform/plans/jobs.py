@@ -349,18 +349,26 @@ def random_search(spark: SparkSession, base: str, model: str = "logistic", n: in
     return search.random_search(model_rows(spark, base), model, n)
 
 
-def repeated_search(spark: SparkSession, base: str, searches: int = 20) -> DataFrame:
-    """Mean of the best cross-validated scores over repeated neighbour searches."""
+def repeated_search(spark: SparkSession, base: str, searches: int = 20, models: tuple[str, ...] = ("neighbours",)) -> DataFrame:
+    """Mean of the best cross-validated scores over repeated searches, one row per model.
+
+    Neighbour searches share one pass over the rows. The other models (logistic, tree, forest, svm) fit every
+    distinct setting six times through Spark ML, so they are searched only when named.
+    """
+    from functools import reduce
+
     from ..ml import search
 
-    return search.repeated_search(search.neighbour_score_table(model_rows(spark, base), searches))
+    rows = model_rows(spark, base)
+    found = [search.repeated_search(search.score_table(rows, m, searches)).select(F.lit(m).alias("model"), "*") for m in models]
+    return reduce(DataFrame.unionByName, found)
 
 
 def best_candidate(spark: SparkSession, base: str, searches: int = 20) -> DataFrame:
     """Best candidate per search from the score table of repeated neighbour searches."""
     from ..ml import search
 
-    return search.best_candidate(search.neighbour_score_table(model_rows(spark, base), searches))
+    return search.best_candidate(search.score_table(model_rows(spark, base), searches=searches))
 
 
 # ---- incremental loads ------------------------------------------------------------------
@@ -376,11 +384,14 @@ def merge_player_lines(spark: SparkSession, base: str, batch_unit: str = "month"
     from ..session import new_run_dir
 
     lines = Chain(spark, base).inputs.player_lines
-    unit = F.date_trunc(batch_unit, F.col("loaded_at"))
-    batches = sorted((r[0] for r in lines.select(unit).distinct().collect()), reverse=True)
+    loaded = F.col("loaded_at")
+    starts = {r[0] for r in lines.select(F.date_trunc(batch_unit, loaded)).distinct().collect()}
     table = new_run_dir(spark, "player_games")
-    for b in batches:
-        merge.merge_batch(spark, table, lines.filter(unit == F.lit(b)))
+    if None in starts:
+        merge.merge_batch(spark, table, lines.filter(loaded.isNull()))
+    for start in sorted(starts - {None}, reverse=True):
+        end = F.lit(start) + F.expr(f"INTERVAL 1 {batch_unit}")
+        merge.merge_batch(spark, table, lines.filter((loaded >= F.lit(start)) & (loaded < end)))
     return merge.player_games_table(spark, table)
 
 

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import text
-from ..operators.dims import small
 
 # Export column -> (our column, type).
 ODDS_COLUMNS = {
@@ -56,7 +55,7 @@ def odds_games(lines: DataFrame, aliases: DataFrame, teams: DataFrame) -> DataFr
     Names are matched without edge spaces or case; an unmatched name leaves the club and the
     game id null. ``PK`` (pick'em) and empty lines are null.
     """
-    lookup = small(name_lookup(aliases, teams))
+    lookup = name_lookup(aliases, teams)
     home_l = lookup.select(F.col("spelling").alias("_hs"), F.col("team").alias("home_team"))
     away_l = lookup.select(F.col("spelling").alias("_as"), F.col("team").alias("away_team"))
     d, hour = parse_odds_date(F.col("date"))
@@ -81,7 +80,7 @@ def odds_name_resolution(lines: DataFrame, aliases: DataFrame, teams: DataFrame)
     """Every distinct spelling in the export with the club it resolves to and how."""
     names = lines.select(F.explode(F.array("home_team", "visitor_team")).alias("raw_name"))
     counts = names.groupBy("raw_name").agg(F.count(F.lit(1)).alias("rows"))
-    lookup = small(name_lookup(aliases, teams))
+    lookup = name_lookup(aliases, teams)
     return (
         counts.withColumn("spelling", F.lower(F.trim("raw_name")))
         .join(lookup, "spelling", "left")

@@ -125,6 +125,30 @@ def test_knn_zero_distance_neighbours_take_all_weight(spark):
     assert uniform["q"] == 0.0
 
 
+def test_knn_keeps_rows_with_few_or_no_neighbours(spark):
+    schema = "game_id string, fold int, row_key string, features array<double>, label double"
+    rows = [("a", 0, "a#1", [0.0], 1.0), ("b", 1, "b#1", [1.0], 1.0), ("c", 1, "c#1", [2.0], 0.0)]
+    few = {r.game_id: r.prediction for r in neighbors.knn_classify(spark.createDataFrame(rows, schema), 15).collect()}
+    assert few == {"a": 0.0, "b": 1.0, "c": 1.0}
+    alone = neighbors.knn_classify(spark.createDataFrame(rows[1:], schema), 15).collect()
+    assert [r.prediction for r in alone] == [0.0, 0.0]
+    assert neighbors.knn_classify(spark.createDataFrame([], schema), 15).count() == 0
+
+
+@pytest.mark.parametrize("model", ["neighbours", "svm", "logistic"])
+def test_searches_find_a_planted_label(planted, model):
+    df, _, _ = planted
+    found = search.random_search(df, model, n=2).collect()
+    assert len(found) == 2 and sum(r.best for r in found) == 1
+    assert max(r.mean_accuracy for r in found) > 0.8
+
+
+def test_repeated_search_reports_every_search(planted):
+    df, _, _ = planted
+    row = search.repeated_search(search.score_table(df, searches=3)).first()
+    assert row.searches == 3 and row.min_best_score > 0.8
+
+
 @pytest.mark.parametrize("make", [models.logistic(1.0, "l2"), models.logistic(10.0, "l1"), models.linear_svm(1.0)])
 def test_linear_models_learn_a_planted_label(planted, make):
     df, _, _ = planted
