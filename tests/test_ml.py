@@ -15,16 +15,16 @@ from matchform.ml import models, neighbors, prepare, search
 N, WIDTH = 360, 4
 
 
-def make_rows(spark, planted: bool, seed: int = 3):
+def make_rows(spark, planted: bool, seed: int = 3, n: int = N):
     rng = np.random.default_rng(seed)
-    x = rng.normal(size=(N, WIDTH)) * np.array([1.0, 2.0, 0.5, 3.0]) + np.array([5.0, -1.0, 0.0, 2.0])
+    x = rng.normal(size=(n, WIDTH)) * np.array([1.0, 2.0, 0.5, 3.0]) + np.array([5.0, -1.0, 0.0, 2.0])
     if planted:
         y = (x[:, 0] - 5.0 + 0.5 * (x[:, 1] + 1.0) > 0).astype(float)
     else:
-        y = rng.integers(0, 2, size=N).astype(float)
+        y = rng.integers(0, 2, size=n).astype(float)
     day0 = dt.date(2024, 11, 1)
     rows = [(f"g{i:04d}", 2024 + i % 2, day0 + dt.timedelta(days=int(i // 7)), f"g{i:04d}#1",
-             [float(v) for v in x[i]], float(y[i])) for i in range(N)]
+             [float(v) for v in x[i]], float(y[i])) for i in range(n)]
     df = spark.createDataFrame(rows, "game_id string, season int, game_date date, row_key string, "
                                      "features array<double>, label double")
     return df, x, y
@@ -156,13 +156,14 @@ def test_linear_models_learn_a_planted_label(planted, make):
     assert len(acc) == 6 and np.mean(acc) > 0.9
 
 
-def test_linear_model_stays_near_majority_share_on_noise(spark):
-    df, _, y = make_rows(spark, planted=False, seed=5)
+@pytest.mark.parametrize("make", [models.logistic(1.0, "l2"), models.linear_svm(1.0)])
+def test_linear_models_stay_near_majority_share_on_noise(spark, make):
+    df, _, y = make_rows(spark, planted=False, seed=5, n=3000)
     rows = prepare.stratified_folds(prepare.standardize(df))
-    res = models.cv_accuracy(rows, models.logistic(1.0, "l2")).collect()
+    res = models.cv_accuracy(rows, make).collect()
     mean = sum(r.accuracy * r.n for r in res) / sum(r.n for r in res)
     majority = max(y.mean(), 1 - y.mean())
-    assert abs(mean - majority) <= 0.05 or mean < majority
+    assert abs(mean - majority) <= 0.05
 
 
 def test_trees_learn_a_planted_label(planted):
