@@ -14,8 +14,12 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: An unbroken string of 20 or more characters with up to two words before it.
-CANDIDATE = r"(?:[^\s]{1,30}[ \t]+){0,2}[^\sA-Za-z0-9]{0,3}[A-Za-z0-9+/_=-]{20,}"
+from matchform.session import materialize
+
+#: A candidate: an unbroken string of 20 or more characters, with the padding of base64.
+CANDIDATE = r"(?<![A-Za-z0-9+/_-])([A-Za-z0-9+/_-]{20,}+={0,2})"
+#: Characters before a candidate, on its line, that are read with it.
+CONTEXT_CHARS = 40
 #: Words that often make up harmless long strings, and words that announce a secret.
 DICTIONARY = "able|active|address|and|application|build|cache|class|client|config|content|core|data|default|document|error|file|for|function|image|index|ing|item|lib|license|list|main|manager|message|model|name|number|object|option|page|path|public|request|response|server|service|source|state|string|system|table|test|text|the|tion|type|update|user|util|value|version|with"
 ANNOUNCES = r"(?i)(token|secret|passw|pwd|api.?key|access.?key|credential|auth|bearer|private)"
@@ -23,42 +27,52 @@ EXPLAINS = r"(?i)(commit|sha\d*|md5|checksum|hash|digest|revision|uuid|etag|buil
 FEATURES = ["length", "changes", "digits", "capitals", "hexadecimal", "dictionary", "announced", "explained", "assigned", "test_path"]
 
 
-def with_features(findings: DataFrame, path_col: str | None = None) -> DataFrame:
-    """Adds ``candidate`` and the numbers in ``FEATURES`` to rows that hold a ``match`` of ``CANDIDATE``."""
-    value = F.col("candidate")
+def with_features(found: DataFrame, path_col: str | None = None) -> DataFrame:
+    """Adds the numbers in ``FEATURES`` to rows that hold a ``candidate`` and its ``context``."""
+    value, before = F.col("candidate"), F.col("context")
     length = F.length(value).cast("double")
-    left = F.expr("substring(match, 1, length(match) - length(candidate))")
     known = F.regexp_replace(F.lower(value), DICTIONARY, "")
     path = F.coalesce(F.col(path_col).cast("string"), F.lit("")) if path_col else F.lit("")
 
     def flag(text: Column, pattern: str) -> Column:
         return text.rlike(pattern).cast("double")
 
-    return findings.withColumn("candidate", F.regexp_extract("match", r"[A-Za-z0-9+/_=-]{20,}$", 0)).withColumns({
+    return found.withColumns({
         "length": length,
         "changes": F.regexp_count(value, F.lit(r"(?<=[a-z])[^a-z]|(?<=[0-9])[^0-9]|(?<=[A-Z])[^A-Z]")) / length,
         "digits": F.regexp_count(value, F.lit("[0-9]")) / length,
         "capitals": F.regexp_count(value, F.lit("[A-Z]")) / length,
         "hexadecimal": flag(value, "^[0-9a-fA-F]+$"),
         "dictionary": 1 - F.length(known) / length,
-        "announced": flag(left, ANNOUNCES),
-        "explained": flag(left, EXPLAINS),
-        "assigned": flag(left, r"[=:]\s*[\"']?$"),
+        "announced": flag(before, ANNOUNCES),
+        "explained": flag(before, EXPLAINS),
+        "assigned": flag(before, r"[=:]\s*[\"']?$"),
         "test_path": flag(path, r"(?i)(test|example|sample|fixture|mock)"),
     })
 
 
-def matches(docs: DataFrame, text_col: str = "text") -> DataFrame:
-    """One row for each candidate of each text, with the text's other columns and the string ``match``."""
-    keep = [c for c in docs.columns if c not in {text_col, "match", "candidate", *FEATURES}]
-    return docs.select(*keep, F.explode(F.regexp_extract_all(text_col, F.lit(CANDIDATE), F.lit(0))).alias("match"))
+def candidates(docs: DataFrame, text_col: str = "text") -> DataFrame:
+    """One row for each candidate of each text: the text's other columns, ``context`` and ``candidate``.
+
+    Texts are read once: candidates are put between two control characters, at which the text is then cut.
+    """
+    keep = [c for c in docs.columns if c not in {text_col, "context", "candidate", *FEATURES}]
+    marked = F.regexp_replace(F.translate(text_col, "\x01\x02", "  "), CANDIDATE, "\x01$1\x02")
+    parts = docs.where(F.col(text_col).rlike(CANDIDATE)).select(*keep, F.split(marked, "\x01").alias("context"))
+
+    def pair(part: Column, i: Column) -> Column:
+        line = F.substring_index(F.substring_index(F.get("context", i), "\x02", -1), "\n", -1)
+        return F.struct(F.right(line, F.lit(CONTEXT_CHARS)).alias("context"), F.substring_index(part, "\x02", 1).alias("candidate"))
+
+    return parts.select(*keep, F.inline(F.transform(F.slice("context", F.lit(2), F.size("context")), pair)))
 
 
 def train(findings: DataFrame, path_col: str | None = None, label_col: str = "is_secret", trees: int = 30) -> PipelineModel:
-    """Fits the forest to findings: texts ``match`` labelled 1 (secret) or 0. Rows without either are left out."""
-    rows = with_features(findings.where(F.col(label_col).isin(0, 1) & F.col("match").rlike(CANDIDATE)), path_col)
+    """Fits the forest to findings: texts ``match`` labelled 1 (secret) or 0. Rows without either, or without a candidate, are left out."""
+    columns = ["match", label_col] + ([path_col] if path_col else [])
+    found = candidates(findings.where(F.col(label_col).isin(0, 1)).select(*columns), "match")
     forest = RandomForestClassifier(featuresCol="found", labelCol=label_col, numTrees=trees, maxDepth=6, seed=5)
-    return Pipeline(stages=[VectorAssembler(inputCols=FEATURES, outputCol="found"), forest]).fit(rows)
+    return Pipeline(stages=[VectorAssembler(inputCols=FEATURES, outputCol="found"), forest]).fit(materialize(with_features(found, path_col).select(*FEATURES, label_col)))
 
 
 def scan_secrets(docs: DataFrame, model: PipelineModel, id_col: str = "doc_id", text_col: str = "text", path_col: str | None = None) -> DataFrame:
@@ -67,6 +81,5 @@ def scan_secrets(docs: DataFrame, model: PipelineModel, id_col: str = "doc_id",
     Null and empty texts, and texts without candidates, give no rows; repeated rows give repeated findings.
     """
     columns = [id_col, text_col] + ([path_col] if path_col else [])
-    scored = model.transform(with_features(matches(docs.select(*dict.fromkeys(columns)), text_col), path_col))
-    context = F.expr("substring(match, 1, length(match) - length(candidate))").alias("context")
-    return scored.select(id_col, "candidate", context, vector_to_array("probability")[1].alias("probability"))
+    scored = model.transform(with_features(candidates(docs.select(*dict.fromkeys(columns)), text_col), path_col))
+    return scored.select(id_col, "candidate", "context", vector_to_array("probability")[1].alias("probability"))

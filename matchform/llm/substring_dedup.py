@@ -3,19 +3,21 @@
 Seeds are winnowed anchors: of the short word runs inside every window of the threshold length, the one with the
 smallest hash. Equal windows have equal anchors, so documents that share a passage meet on its anchors. The stretch
 around an anchor is then compared whole, and window by window only where an anchor has several surroundings;
-neighbouring matches join into the longest repeated passages.
+neighbouring matches join into the longest repeated passages. Fixed-size filters single out what may repeat, so that
+only such places are shuffled.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchform.llm.frames import fresh, schema_with, with_text
 from matchform.llm.repeats import FILTER_BITS, is_repeated, repeated_hashes
 from matchform.llm.words import chunks, doc_grams, hash_words, mix, texts_of
+from matchform.session import materialize
 
 
 def _lowest(values: np.ndarray, width: int) -> np.ndarray:
@@ -53,54 +55,70 @@ def dedup_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     name extended if taken. Null and empty texts have no words. An id stands for one text: identical repeated rows lose
     nothing to each other. Rows without an id lose only what repeats within them, and no other row loses to them.
     """
-    narrow = docs.select(id_col, text_col).where(F.col(id_col).isNotNull())
+    key = F.xxhash64(id_col).alias("id_key")
+    narrow = docs.select(id_col, text_col, key).where(F.col(id_col).isNotNull())
 
     def hashes(batch):
         texts = texts_of(batch.column(1))
         for a, b in chunks(texts):
             yield _seeds(texts[a:b], min_words)[3]
 
-    table = repeated_hashes(narrow, hashes, filter_bits)
+    shared = repeated_hashes(narrow, hashes, filter_bits)
+
+    def anchored(batch):
+        """Places in a batch whose anchor occurs again: windows, their bounds per text, and for each place its text, first window, size, anchor and stretch."""
+        texts = texts_of(batch.column(1))
+        for a, b in chunks(texts):
+            windows, at, cuts, anchors = _seeds(texts[a:b], min_words)
+            if len(cuts):
+                sizes = np.diff(cuts, append=len(windows))
+                order = (np.arange(len(windows)) - np.repeat(cuts, sizes)).astype(np.uint64)
+                stretch = np.add.reduceat(mix(windows + order * np.uint64(0x9E3779B97F4A7C15)), cuts)
+                keep = np.flatnonzero(is_repeated(shared.value, anchors))
+                doc = np.searchsorted(at, cuts[keep], side="right") - 1
+                yield windows, at, doc, a, cuts[keep], sizes[keep], anchors[keep], stretch[keep]
 
     def stretches(batches):
         for batch in batches:
-            texts = texts_of(batch.column(1))
-            for a, b in chunks(texts):
-                windows, at, cuts, anchors = _seeds(texts[a:b], min_words)
-                sizes = np.diff(cuts, append=len(windows))
-                doc = np.searchsorted(at, cuts, side="right") - 1
-                if not len(cuts):
-                    continue
-                order = np.arange(len(windows)) - np.repeat(cuts, sizes)
-                whole = np.add.reduceat(mix(windows + order.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)), cuts)
-                keep = np.flatnonzero(is_repeated(table.value, anchors))
-                lengths = sizes[keep]
-                ends = np.concatenate([[0], np.cumsum(lengths)])
-                take = np.repeat(cuts[keep] - ends[:-1], lengths) + np.arange(ends[-1])
-                yield pa.record_batch(
-                    [
-                        batch.column(0).take(pa.array(doc[keep] + a)),
-                        pa.array(anchors[keep].view(np.int64)),
-                        pa.array(whole[keep].view(np.int64)),
-                        pa.array((cuts - at[doc])[keep]),
-                        pa.array(lengths),
-                        pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(windows[take].view(np.int64))),
-                    ],
-                    names=[id_col, "anchor", "stretch", "start", "n", "windows"],
-                )
-
-    found = narrow.mapInArrow(stretches, schema_with(docs, id_col, "anchor long, stretch long, start long, n long, windows array<long>"))
-    firsts = found.groupBy("anchor", "stretch").agg(F.min(id_col).alias("first_id"))
-    contexts = firsts.groupBy("anchor").agg(F.count("*").alias("contexts"))
-    met = found.join(firsts.join(contexts, "anchor"), ["anchor", "stretch"])
-    # A stretch known from an earlier document goes whole; in a first one, single windows may still be known.
-    later = F.col(id_col) > F.col("first_id")
-    whole = F.array(F.struct(F.col("start"), F.col("n"), F.lit(None).cast("long").alias("window")))
-    single = F.transform("windows", lambda w, i: F.struct((F.col("start") + i).alias("start"), F.lit(1).cast("long").alias("n"), w.alias("window")))
-    parts = met.where(later | (F.col("contexts") > 1)).select(id_col, "anchor", F.explode(F.when(later, whole).otherwise(single)).alias("part"))
-    parts = parts.select(id_col, "part.*", F.when(F.col("part.window").isNull(), F.xxhash64(id_col, "part.start")).otherwise(F.col("anchor")).alias("anchor"))
-    known = F.col("window").isNull() | (F.col(id_col) > F.min(id_col).over(Window.partitionBy("anchor", "window")))
-    repeated = parts.withColumn("known", known).where("known")
+            for _, at, doc, a, cuts, sizes, anchors, stretch in anchored(batch):
+                columns = [pa.array(anchors.view(np.int64)), pa.array(stretch.view(np.int64)), pa.array(cuts - at[doc]), pa.array(sizes)]
+                yield pa.record_batch([batch.column(0).take(pa.array(doc + a)), *columns], names=[id_col, "anchor", "stretch", "start", "n"])
+
+    found = narrow.mapInArrow(stretches, schema_with(docs, id_col, "anchor long, stretch long, start long, n long"))
+    firsts = materialize(found.groupBy("anchor", "stretch").agg(F.min(id_col).alias("first_id"), F.max(id_col).alias("last_id")))
+    # A stretch known from an earlier document goes whole.
+    known = firsts.where("first_id < last_id").select("stretch", "first_id")
+    whole = found.select(id_col, "stretch", "start", "n").join(known, "stretch").where(F.col(id_col) > F.col("first_id")).select(id_col, "start", "n")
+
+    # Where a stretch is new but its anchor has other surroundings too, single windows may still be known.
+    def first_places(batch):
+        yield np.repeat(mix(batch.column(0).to_numpy().view(np.uint64) ^ batch.column(1).to_numpy().view(np.uint64)), 2)
+
+    varied = repeated_hashes(firsts.select("anchor"), lambda batch: iter([batch.column(0).to_numpy().view(np.uint64)]), filter_bits)
+    new = repeated_hashes(firsts.select("stretch", F.xxhash64("first_id")), first_places, filter_bits)
+
+    def open_windows(batch):
+        """Windows to be compared one by one: their texts, starts and hashes."""
+        keys = batch.column(2).to_numpy().view(np.uint64)
+        for windows, at, doc, a, cuts, sizes, anchors, stretch in anchored(batch):
+            keep = np.flatnonzero(is_repeated(varied.value, anchors) & is_repeated(new.value, mix(stretch ^ keys[doc + a])))
+            lengths = sizes[keep]
+            take = np.repeat(cuts[keep] - np.cumsum(lengths) + lengths, lengths) + np.arange(lengths.sum())
+            doc = np.repeat(doc[keep], lengths)
+            yield doc + a, take - at[doc], windows[take]
+
+    again = repeated_hashes(narrow, lambda batch: (w for _, _, w in open_windows(batch)), filter_bits)
+
+    def singles(batches):
+        for batch in batches:
+            for doc, start, window in open_windows(batch):
+                keep = is_repeated(again.value, window)
+                yield pa.record_batch([batch.column(0).take(pa.array(doc[keep])), pa.array(start[keep]), pa.array(window[keep].view(np.int64))], names=[id_col, "start", "window"])
+
+    single = narrow.mapInArrow(singles, schema_with(docs, id_col, "start long, window long"))
+    earliest = single.groupBy("window").agg(F.min(id_col).alias("first_id"), F.max(id_col).alias("last_id")).where("first_id < last_id")
+    single = single.join(earliest, "window").where(F.col(id_col) > F.col("first_id")).select(id_col, "start", F.lit(1).cast("long").alias("n"))
+    repeated = whole.unionAll(single)
     span_id, spans = fresh(docs, "span_id"), fresh(docs, "repeat_spans")
     by_doc = repeated.groupBy(F.col(id_col).alias(span_id)).agg(F.collect_list(F.struct("start", "n")).alias(spans))
 
