@@ -2,7 +2,7 @@
 
 A first filter marks hashes seen once and a second those seen again. Tasks send only slot numbers
 (two bytes per hash), each slice of the filters is put together in one place in bounded memory, and
-the second filter comes back as one bit array of fixed size. It never misses a repeated hash; a hash
+the second filter comes back as one bit array of bounded size. It never misses a repeated hash; a hash
 that shares its slot with another may be reported too, so callers confirm what it lets through.
 """
 
@@ -20,6 +20,19 @@ from pyspark.sql import DataFrame
 FILTER_BITS = 28
 _SLICE_BITS = 16
 _SLICE_SCHEMA = "slice int, once binary, again binary"
+#: The finished filter is halved while at most one slot in this many is marked.
+_SLOTS_PER_MARK = 16
+#: For each byte of a filter, the four bits left when neighbouring slots become one.
+_HALVED = np.packbits(np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1).reshape(256, 4, 2).any(2), axis=1)[:, 0] >> 4
+
+
+def _fold(table: np.ndarray) -> np.ndarray:
+    """The smallest filter that still tells most hashes apart; every marked hash stays marked."""
+    marks = int(np.bitwise_count(table).sum(dtype=np.int64))
+    while len(table) > 1024 and 2 * _SLOTS_PER_MARK * marks <= 8 * len(table):
+        table = _HALVED[table[::2]] << 4 | _HALVED[table[1::2]]
+        marks = int(np.bitwise_count(table).sum(dtype=np.int64))
+    return table
 
 
 def repeated_hashes(df: DataFrame, hashes: Callable[[pa.RecordBatch], Iterator[np.ndarray]], bits: int = FILTER_BITS) -> Broadcast:
@@ -57,7 +70,7 @@ def repeated_hashes(df: DataFrame, hashes: Callable[[pa.RecordBatch], Iterator[n
     table = np.zeros((1 << (bits - _SLICE_BITS), 1 << (_SLICE_BITS - 3)), np.uint8)
     for part, packed in zip(rows["slice"].to_pylist(), rows["bits"].to_pylist()):
         table[part] = np.frombuffer(packed, np.uint8)
-    return df.sparkSession.sparkContext.broadcast(table.reshape(-1))
+    return df.sparkSession.sparkContext.broadcast(_fold(table.reshape(-1)))
 
 
 def is_repeated(table: np.ndarray, h: np.ndarray) -> np.ndarray:

@@ -16,6 +16,7 @@ from matchform.llm.jaccard_join import near_duplicates
 from matchform.llm.licenses import scan_licenses
 from matchform.llm.line_dedup import dedup_lines
 from matchform.llm.quality import score_quality
+from matchform.llm.repeats import is_repeated, repeated_hashes
 from matchform.llm.secrets import scan_secrets, train
 from matchform.llm.substring_dedup import dedup_passages
 
@@ -62,6 +63,14 @@ def test_lines_stay_in_their_first_document(docs, texts):
     assert got[1].drop_keys == "extra"
 
 
+def test_filter_of_repeats_misses_none_and_stays_small(spark):
+    hashes = np.random.default_rng(8).integers(0, 2**63, 3000, np.int64)
+    df = spark.createDataFrame([(int(h),) for h in [*hashes, *hashes[:500]]], "h long").repartition(3)
+    table = repeated_hashes(df, lambda b: iter([b.column(0).to_numpy().view(np.uint64) * np.uint64(2)]), BITS).value
+    known = is_repeated(table, hashes.view(np.uint64) * np.uint64(2))
+    assert known[:500].all() and known[500:].mean() < 0.1 and len(table) < 1 << (BITS - 3)
+
+
 def test_passages_stay_where_they_occur_first(docs, texts):
     got = {r.doc_id: r for r in dedup_passages(docs, filter_bits=BITS).collect()}
     seen = set()
