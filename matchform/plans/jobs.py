@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import archive, crawl, market, matchups, reports, teams
+from ..operators import archive, crawl, market, matchups, players, reports, teams, upcoming
 from ..sources import odds as odds_src
 from ..sources import pages
 from .chain import Chain
@@ -160,9 +160,32 @@ def approx_residual_quantiles(spark: SparkSession, base: str) -> DataFrame:
     return market.approx_residual_quantiles(Chain(spark, base).odds)
 
 
+def strategy_returns(spark: SparkSession, base: str) -> DataFrame:
+    """Profit of simple betting rules at the recorded prices, per season and overall."""
+    return market.strategy_returns(Chain(spark, base).feature_matrix())
+
+
+def upcoming_features(spark: SparkSession, base: str) -> DataFrame:
+    """Model features of games with a betting line that the archive has no box score for yet."""
+    c = Chain(spark, base)
+    return upcoming.upcoming_features(teams.team_games(c.archived), c.odds)
+
+
+def score_reconciliation(spark: SparkSession, base: str) -> DataFrame:
+    """Club games whose player points, recorded score and betting-export score disagree."""
+    c = Chain(spark, base)
+    key = ["game_id", "team", "team_score"]
+    return players.score_reconciliation(c.team_games, c.player_games, c.archived.select(key).unionByName(c.crawled.select(key)), c.odds)
+
+
 # ---- season reports ---------------------------------------------------------------------
 
 
+def player_season_totals(spark: SparkSession, base: str) -> DataFrame:
+    """Season table of every player per club."""
+    return players.player_season_totals(Chain(spark, base).player_games)
+
+
 def season_standings(spark: SparkSession, base: str) -> DataFrame:
     c = Chain(spark, base)
     return reports.season_standings(c.team_games, c.inputs.teams)

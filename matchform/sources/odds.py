@@ -65,7 +65,7 @@ def odds_games(lines: DataFrame, aliases: DataFrame, teams: DataFrame) -> DataFr
         hour.alias("game_hour"),
         F.lower(F.trim("home_team")).alias("_hs"),
         F.lower(F.trim("visitor_team")).alias("_as"),
-        *[F.col(src).try_cast(t).alias(dst) for src, (dst, t) in ODDS_COLUMNS.items()],
+        *[(text.to_int if t == "int" else text.to_double)(F.col(src)).alias(dst) for src, (dst, t) in ODDS_COLUMNS.items()],
     )
     resolved = typed.join(home_l, "_hs", "left").join(away_l, "_as", "left")
     return resolved.select(

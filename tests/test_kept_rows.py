@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from matchform.functions.text import to_double
 from matchform.operators.crawl import combine_player_games
 from matchform.operators.market import residual_histogram
+from matchform.sources.odds import ODDS_COLUMNS, odds_games
 
 
 def test_number_text_is_strict(spark):
@@ -28,3 +29,12 @@ def test_value_on_a_bin_edge_goes_up(spark):
     for r in residual_histogram(rows, bins=35).collect():
         inside = [x for x in residuals if r.lo <= x < r.hi or r.bin == 35 and x == max(residuals)]
         assert len(inside) == r.n
+
+
+def test_bad_numbers_in_the_betting_export_become_null(spark):
+    columns = ["row_no", "date", "home_team", "visitor_team", *ODDS_COLUMNS]
+    values = {"home_closing_line": "1.5d", "closing_total": "NaN", "home_opener": "-3.5", "home_score": "101"}
+    lines = spark.createDataFrame([(1, "1/2/20 7:00", "A", "B", *[values.get(c) for c in ODDS_COLUMNS])], ", ".join(f"{c} {'long' if c == 'row_no' else 'string'}" for c in columns))
+    aliases = spark.createDataFrame([], "full_name string, team string")
+    row = odds_games(lines, aliases, spark.createDataFrame([("A",), ("B",)], "team string")).first()
+    assert (row.spread, row.total_close, row.spread_open, row.home_score, row.game_id) == (None, None, -3.5, 101, "1/2/2020_A_B")
