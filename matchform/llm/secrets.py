@@ -1,4 +1,5 @@
-"""Finds credentials in texts: long unbroken strings, sorted by a random forest into secrets and harmless look-alikes.
+"""Finds credentials in texts: long unbroken strings and values assigned to names such as ``password``, sorted by a
+random forest into secrets and harmless look-alikes.
 
 The forest judges a candidate's length, changes between kinds of characters, how much of it is dictionary words, the
 words before it and the path it came from. It learns from labelled findings. Everything runs as Spark expressions and
@@ -16,15 +17,22 @@ from pyspark.sql import functions as F
 
 from matchform.session import materialize
 
-#: A candidate: an unbroken string of 20 or more characters, with the padding of base64.
-CANDIDATE = r"(?<![A-Za-z0-9+/_-])([A-Za-z0-9+/_-]{20,}+={0,2})"
-#: Characters before a candidate, on its line, that are read with it.
+#: A long candidate: an unbroken string of 20 or more characters, with the padding of base64.
+LONG = r"(?<![A-Za-z0-9+/_-])([A-Za-z0-9+/_-]{20,}+={0,2})"
+#: Characters before a candidate that are read with it.
 CONTEXT_CHARS = 40
 #: Words that often make up harmless long strings, and words that announce a secret.
 DICTIONARY = "able|active|address|and|application|build|cache|class|client|config|content|core|data|default|document|error|file|for|function|image|index|ing|item|lib|license|list|main|manager|message|model|name|number|object|option|page|path|public|request|response|server|service|source|state|string|system|table|test|text|the|tion|type|update|user|util|value|version|with"
 ANNOUNCES = r"(?i)(token|secret|passw|pwd|api.?key|access.?key|credential|auth|bearer|private)"
+#: An announcing word, an assignment and an opening quote; then the value up to the closing quote or white space.
+ASSIGNED = (
+    r"((?=[abcpstABCPST])" + ANNOUNCES.replace("(?i)(", "(?i:") + r"[\w.-]{0,40}(?: key)?[\"'\])]{0,2}\s{0,9}(?::=|=>|=|:)\s{0,9}(?i:(?:basic|bearer)\s)?[\"']?)"
+    r"((?<=\")(?:[^\"\\\n]++|\\.){1,500}+|(?<=')(?:[^'\\\n]++|\\.){1,500}+|(?<![\"'])[^\s\"']\S*?(?=[,;.]?(?:\s|$)))"
+)
+CANDIDATE = f"{ASSIGNED}|{LONG}"
 EXPLAINS = r"(?i)(commit|sha\d*|md5|checksum|hash|digest|revision|uuid|etag|build|version)"
-FEATURES = ["length", "changes", "digits", "capitals", "hexadecimal", "dictionary", "announced", "explained", "assigned", "test_path"]
+STANDS_IN = r"(?i)(^\$|[({\[<]\S*[)}\]>]|\*{3}|x{4}|your|example|sample|dummy|change.?me|placeholder|^(none|null|true|false|required|optional|string|str)$)"
+FEATURES = ["length", "changes", "digits", "capitals", "symbols", "hexadecimal", "dictionary", "stands_in", "announced", "explained", "assigned", "quoted", "test_path"]
 
 
 def with_features(found: DataFrame, path_col: str | None = None) -> DataFrame:
@@ -42,11 +50,14 @@ def with_features(found: DataFrame, path_col: str | None = None) -> DataFrame:
         "changes": F.regexp_count(value, F.lit(r"(?<=[a-z])[^a-z]|(?<=[0-9])[^0-9]|(?<=[A-Z])[^A-Z]")) / length,
         "digits": F.regexp_count(value, F.lit("[0-9]")) / length,
         "capitals": F.regexp_count(value, F.lit("[A-Z]")) / length,
+        "symbols": F.regexp_count(value, F.lit(r"[^A-Za-z0-9\s]")) / length,
         "hexadecimal": flag(value, "^[0-9a-fA-F]+$"),
         "dictionary": 1 - F.length(known) / length,
+        "stands_in": flag(value, STANDS_IN),
         "announced": flag(before, ANNOUNCES),
         "explained": flag(before, EXPLAINS),
         "assigned": flag(before, r"[=:]\s*[\"']?$"),
+        "quoted": flag(before, r"[\"']$"),
         "test_path": flag(path, r"(?i)(test|example|sample|fixture|mock)"),
     })
 
@@ -57,12 +68,12 @@ def candidates(docs: DataFrame, text_col: str = "text") -> DataFrame:
     Texts are read once: candidates are put between two control characters, at which the text is then cut.
     """
     keep = [c for c in docs.columns if c not in {text_col, "context", "candidate", *FEATURES}]
-    marked = F.regexp_replace(F.translate(text_col, "\x01\x02", "  "), CANDIDATE, "\x01$1\x02")
+    marked = F.regexp_replace(F.translate(text_col, "\x01\x02", "  "), CANDIDATE, "$1\x01$2$3\x02")
     parts = docs.where(F.col(text_col).rlike(CANDIDATE)).select(*keep, F.split(marked, "\x01").alias("context"))
 
     def pair(part: Column, i: Column) -> Column:
-        line = F.substring_index(F.substring_index(F.get("context", i), "\x02", -1), "\n", -1)
-        return F.struct(F.right(line, F.lit(CONTEXT_CHARS)).alias("context"), F.substring_index(part, "\x02", 1).alias("candidate"))
+        before = F.substring_index(F.get("context", i), "\x02", -1)
+        return F.struct(F.right(before, F.lit(CONTEXT_CHARS)).alias("context"), F.substring_index(part, "\x02", 1).alias("candidate"))
 
     return parts.select(*keep, F.inline(F.transform(F.slice("context", F.lit(2), F.size("context")), pair)))
 
@@ -81,5 +92,10 @@ def scan_secrets(docs: DataFrame, model: PipelineModel, id_col: str = "doc_id",
     Null and empty texts, and texts without candidates, give no rows; repeated rows give repeated findings.
     """
     columns = [id_col, text_col] + ([path_col] if path_col else [])
-    scored = model.transform(with_features(candidates(docs.select(*dict.fromkeys(columns)), text_col), path_col))
+    return judge(candidates(docs.select(*dict.fromkeys(columns)), text_col), model, id_col, path_col)
+
+
+def judge(found: DataFrame, model: PipelineModel, id_col: str = "doc_id", path_col: str | None = None) -> DataFrame:
+    """The ``probability`` of being a secret for each row that ``candidates`` returned."""
+    scored = model.transform(with_features(found, path_col))
     return scored.select(id_col, "candidate", "context", vector_to_array("probability")[1].alias("probability"))

@@ -17,7 +17,7 @@ from matchform.llm.licenses import scan_licenses
 from matchform.llm.line_dedup import dedup_lines
 from matchform.llm.quality import score_quality
 from matchform.llm.repeats import is_repeated, repeated_hashes
-from matchform.llm.secrets import scan_secrets, train
+from matchform.llm.secrets import candidates, scan_secrets, train
 from matchform.llm.substring_dedup import dedup_passages
 
 BITS = 20
@@ -190,6 +190,16 @@ def test_secrets_are_told_from_checksums(spark):
     assert len(found) == 110 and all((r.probability >= 0.5) == (r.doc_id < 100) for r in found)
 
 
+def test_assigned_values_are_candidates_whatever_their_length(spark):
+    # Made-up credentials.
+    texts = {
+        'password = "Tr0ub4dor&3!" # old': ["Tr0ub4dor&3!"], "pwd: hunter2, user: me": ["hunter2"], "{'api_key': 'a b\\'c'}": ["a b\\'c"],
+        "Authorization: Basic dTpw\nnext": ["dTpw"], "secret:\n  x9!": ["x9!"], "no password here": [], f"token={'a1' * 12} {'b2' * 12}": ["a1" * 12, "b2" * 12],
+    }
+    rows = candidates(spark.createDataFrame([(t, t) for t in texts], "name string, text string")).collect()
+    assert {t: [r.candidate for r in rows if r.name == t] for t in texts} == texts
+
+
 def test_empty_tables_give_empty_results(spark):
     none = spark.createDataFrame([], "doc_id long, text string")
     labels = spark.createDataFrame([], "doc_id long, toxic int")
