@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import random
+from pathlib import Path
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from matchform.llm import toxicity
+from matchform.llm import licenses, toxicity
 from matchform.llm.byte_bpe import encode, load_ranks
 from matchform.llm.decontamination import FMIndex, decontaminate
 from matchform.llm.fingerprints import fingerprint, likeness, sketch
@@ -161,6 +162,18 @@ def test_license_phrases_and_changed_notices(spark):
     assert got[None].labels == got[""].labels == got[rows[1]].phrase_labels == []
 
 
+def test_license_names_and_versions_must_be_there(spark):
+    bodies = {label: (Path(licenses.__file__).parent / f"license_texts/{label}.txt").read_text() for label in licenses.TITLES}
+    body = bodies["mit"]
+    rows = {
+        "Released under the BSD license": "bsd", "licensed under CC BY 4.0": "cc-by", "licensed under CC BY-SA 4.0": "cc-by-sa",
+        "This work is licensed under the GNU General Public License version 2": "gpl-2", "Released under the new license": "",
+        "before " * 300 + body.replace("documentation", "manual") + " after" * 300: "mit", body[:300]: "",
+    } | {text: label for label, text in bodies.items()}
+    got = scan_licenses(spark.createDataFrame([(t,) for t in rows], "text string").coalesce(1)).collect()
+    assert {r.text: ",".join(r.licenses.labels) for r in got} == rows
+
+
 def test_quality_separates_prose_from_junk(spark):
     rng = random.Random(9)
     good = [" ".join(_words(rng, 90)) + "." for _ in range(300)]
