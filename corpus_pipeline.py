@@ -34,9 +34,16 @@ def drop_shared_lines(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keeps the first document of every group whose 5-word shingles are at least 0.8 similar."""
-    groups = near_duplicates(docs, words=5, percent=80).where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(groups, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(docs.columns)
+    """Keeps the first document of every group whose 5-word shingles are at least 0.8 similar.
+
+    Rows are told apart by id and text: rows without an id, which come last in their group, and different texts under
+    one id are documents of their own. Of rows that agree in both, one stays.
+    """
+    no_id = F.col("doc_id").isNull()
+    digest = F.unhex(F.sha1(F.concat_ws("\0", no_id.cast("string"), F.col("doc_id").cast("string"), "text").cast("binary")))
+    rows = docs.select(F.struct(no_id.alias("no_id"), "doc_id", digest.alias("digest")).alias("row"), "text")
+    first = near_duplicates(rows, id_col="row", words=5, percent=80).where("row.digest = component_id.digest").select("row.digest").distinct()
+    return docs.withColumn("digest", digest).join(first, "digest", "left_semi").dropDuplicates(["digest"]).select(docs.columns)
 
 
 def cut_benchmarks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from corpus_pipeline import drop_near_duplicates
 from matchform.llm import licenses, toxicity
 from matchform.llm.byte_bpe import encode, load_ranks
 from matchform.llm.decontamination import FMIndex, decontaminate
@@ -107,6 +108,15 @@ def test_near_duplicate_groups_equal_brute_force(docs, texts, words, percent):
     assert {i: (len(sets[i]), find(i)) for i in texts} == {i: (got[i].n_shingles, got[i].component_id) for i in texts}
 
 
+def test_near_duplicates_keep_rows_without_an_id_and_texts_that_share_one(spark):
+    rng = random.Random(6)
+    a, b, c, d = (" ".join(_words(rng, 60)) for _ in range(4))
+    rows = [(7, a), (7, b), (7, b), (None, c), (None, d), (None, a + " more"), (3, d + " more"), (9, a), (None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    kept = [tuple(r) for r in drop_near_duplicates(spark, docs, "").collect()]
+    assert sorted(kept, key=str) == sorted([(7, a), (7, b), (None, c), (3, d + " more"), (None, None)], key=str)
+
+
 def test_tokens_match_the_public_encoder_and_decode_to_the_text(docs, texts):
     import tiktoken
 
