@@ -13,7 +13,7 @@ from corpus_pipeline import drop_near_duplicates
 from matchform.llm import licenses, toxicity
 from matchform.llm.byte_bpe import encode, load_ranks
 from matchform.llm.decontamination import FMIndex, decontaminate
-from matchform.llm.fingerprints import fingerprint, likeness, sketch
+from matchform.llm.fingerprints import anchors, fingerprint, likeness
 from matchform.llm.jaccard_join import near_duplicates
 from matchform.llm.licenses import scan_licenses
 from matchform.llm.line_dedup import dedup_lines
@@ -196,12 +196,23 @@ def test_quality_separates_prose_from_junk(spark):
 def test_fingerprints_follow_shared_text(spark):
     words = _words(random.Random(3), 900)
     rows = [(" ".join(words[:600]), " ".join(words[:600])), (" ".join(words[:600]), " ".join(words[300:])), (" ".join(words[:400]), " ".join(words[500:])), (None, ""), ("a", "a")]
-    a, b = sketch(F.col("a")), sketch(F.col("b"))
+    a, b = anchors(F.col("a")), anchors(F.col("b"))
     got = spark.createDataFrame(rows, "a string, b string").coalesce(1).select(likeness(a, b).alias("p"), fingerprint(a) == fingerprint(b)).collect()
     assert [r[1] for r in got] == [True, False, False, True, True]
     assert got[0].p == got[3].p == got[4].p == 1 and got[1].p == pytest.approx(1 / 3, abs=0.2) and got[2].p < 0.05
 
 
+def test_fingerprints_show_edits_and_the_order_of_parts(spark):
+    words = _words(random.Random(3), 900)
+    text = " ".join(words)
+    edits = [" ".join([*words[:i], "changed", *words[i + 1 :]]) for i in range(50, 900, 50)]
+    rows = [(text, e) for e in edits] + [(text, " ".join(words[450:] + words[:450])), ("tick tock " * 200, "tick tock " * 200)]
+    a, b = anchors(F.col("a")), anchors(F.col("b"))
+    got = spark.createDataFrame(rows, "a string, b string").coalesce(1).select(likeness(a, b).alias("p"), fingerprint(a) == fingerprint(b)).collect()
+    assert not any(r[1] for r in got[:-1]) and all(0.97 < r.p < 1 for r in got[: len(edits)])
+    assert got[-2].p == pytest.approx(1 / 3, abs=0.05) and got[-1].p == 1
+
+
 def test_secrets_are_told_from_checksums(spark):
     rng = random.Random(4)
     # Made-up values: random hexadecimal digits.
