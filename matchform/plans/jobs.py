@@ -372,11 +372,12 @@ def random_search(spark: SparkSession, base: str, model: str = "logistic", n: in
     return search.random_search(model_rows(spark, base), model, n)
 
 
-def repeated_search(spark: SparkSession, base: str, searches: int = 20, models: tuple[str, ...] = ("neighbours",)) -> DataFrame:
+def repeated_search(spark: SparkSession, base: str, searches: int = 20,
+                    models: tuple[str, ...] = ("logistic", "tree", "forest", "neighbours", "svm")) -> DataFrame:
     """Mean of the best cross-validated scores over repeated searches, one row per model.
 
-    Neighbour searches share one pass over the rows. The other models (logistic, tree, forest, svm) fit every
-    distinct setting six times through Spark ML, so they are searched only when named.
+    Neighbour searches share one pass over the rows. The other models fit every distinct setting six times through
+    Spark ML, which takes long; ``models`` can name fewer.
     """
     from functools import reduce
 
