@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from matchform.llm.frames import fresh
 from matchform.llm.words import mix, texts_of
 
-#: Documents that train the scorer, about, chosen by a hash of the text. The labellers are weighed on all documents.
+#: Distinct texts that train the scorer, at most about, chosen by a hash of the text. The labellers are weighed on all documents.
 SAMPLE = 20_000
 BUCKETS = 1 << 16
 #: The share of good texts that one labeller may object to. It keeps "good" the class without objections.
@@ -107,7 +107,7 @@ def train(texts: list[bytes], good: np.ndarray, epochs: int = 15, rate: float =
 def score_quality(docs: DataFrame, text_col: str = "text", sample: int = SAMPLE) -> tuple[DataFrame, Column]:
     """``docs`` with each text's probability of being good text, and that column (``quality``, extended if taken).
 
-    Null, empty and blank texts score 0. Repeated rows score alike. About ``sample`` documents train the scorer.
+    Null, empty and blank texts score 0. Repeated rows score alike. At most about ``sample`` distinct texts train the scorer.
     """
 
     @F.arrow_udf("array<int>")
@@ -122,7 +122,7 @@ def score_quality(docs: DataFrame, text_col: str = "text", sample: int = SAMPLE)
         table = np.array([p["votes"] for p in patterns])
         good = dict(zip(map(tuple, table.tolist()), weigh(table, counts).tolist()))
         share = F.pmod(F.xxhash64(text_col), F.lit(1 << 20)) / (1 << 20)
-        rows = docs.where((share < sample / counts.sum()) & F.col(text_col).isNotNull()).select(text_col).toArrow()
+        rows = docs.where((share < sample / counts.sum()) & F.col(text_col).isNotNull()).select(text_col).distinct().toArrow()
         texts = sorted(texts_of(rows[0]))
         weights = train(texts, np.array([good.get(tuple(votes(t)), 0.5) for t in texts]))
     shared = docs.sparkSession.sparkContext.broadcast(weights)

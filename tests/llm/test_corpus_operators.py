@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from corpus_pipeline import drop_near_duplicates
-from matchform.llm import licenses, toxicity
+from matchform.llm import licenses, quality, toxicity
 from matchform.llm.byte_bpe import encode, load_ranks
 from matchform.llm.decontamination import FMIndex, decontaminate
 from matchform.llm.fingerprints import anchors, fingerprint, likeness
@@ -193,6 +193,13 @@ def test_quality_separates_prose_from_junk(spark):
     assert np.mean([(r.p >= 0.5) == r.good for r in scored.select("good", score.alias("p")).collect()]) > 0.97
 
 
+def test_copies_train_the_quality_scorer_once(spark, monkeypatch):
+    seen = []
+    monkeypatch.setattr(quality, "train", lambda texts, good: seen.extend(texts) or np.zeros(quality.BUCKETS + 1))
+    score_quality(spark.createDataFrame([("a copied text",)] * 500 + [("another text",)], "text string"), sample=1000)
+    assert seen == [b"a copied text", b"another text"]
+
+
 def test_fingerprints_follow_shared_text(spark):
     words = _words(random.Random(3), 900)
     rows = [(" ".join(words[:600]), " ".join(words[:600])), (" ".join(words[:600]), " ".join(words[300:])), (" ".join(words[:400]), " ".join(words[500:])), (None, ""), ("a", "a")]
