@@ -38,7 +38,7 @@ def shingle_sets(texts: list[bytes], words: int):
             yield hash_grams(h[bounds[i] : bounds[i + 1]], n) if 0 < n < words else np.unique(grams[at[i] : at[i + 1]])
 
 
-def _overlaps(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
+def overlaps(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
     """Sizes of all intersections, counted over the tokens both sides hold, a few thousand at a time."""
     a, b = np.concatenate(left), np.concatenate(right)
     shared = np.intersect1d(a, b)
@@ -61,7 +61,7 @@ def _overlaps(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
     return total.astype(np.int64)
 
 
-def _forest(links: np.ndarray) -> list[tuple[int, int]]:
+def forest(links: np.ndarray) -> list[tuple[int, int]]:
     """Links that are enough to reach every linked row and column of the matrix: at most one for each."""
     n, free_rows, free_cols, out = len(links), links.any(1), links.any(0), []
     while free_rows.any():
@@ -95,6 +95,28 @@ def components(links: DataFrame) -> DataFrame:
         before = now
 
 
+def meetings(rows: DataFrame) -> DataFrame:
+    """Deals groups of any size into cells of at most two blocks: rows ``(group, inner, a, b, class, left)``.
+
+    ``rows`` holds ``class``, ``group`` and ``member``. Members of a group meet each other and every class that is not
+    a member; in a cell, the rows marked ``left`` meet the others. An inner cell with ``a = b`` is one block of members
+    that meet among themselves.
+    """
+    blocks = rows.groupBy("group").agg(
+        F.expr(f"cast(ceil(count_if(member) / {BLOCK}.0) as int)").alias("member_blocks"),
+        F.expr(f"cast(ceil(count_if(not member) / {BLOCK}.0) as int)").alias("ask_blocks"), F.count("*").alias("rows"),
+    ).where("rows > 1")
+    # Members meet each other in pairs of blocks (i <= j); other classes meet every block of members.
+    placed = rows.join(blocks, "group").withColumn("i", F.pmod(F.xxhash64("class", F.lit(1)), F.when(F.col("member"), F.col("member_blocks")).otherwise(F.col("ask_blocks"))).cast("int"))
+    return placed.select(
+        "class", "group", "member", "i",
+        F.explode(F.expr("""case when member then concat(
+            transform(sequence(0, member_blocks - 1), j -> struct(true as inner, least(i, j) as a, greatest(i, j) as b)),
+            if(ask_blocks > 0, transform(sequence(0, greatest(ask_blocks, 1) - 1), j -> struct(false as inner, i as a, j as b)), array()))
+            else transform(sequence(0, member_blocks - 1), j -> struct(false as inner, j as a, i as b)) end""")).alias("cell"),
+    ).select("group", "cell.*", "class", F.expr("if(inner, i = a, member)").alias("left"))
+
+
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = 5, percent: int = 80, filter_bits: int = FILTER_BITS) -> DataFrame:
     """One row for each document: the id, ``n_shingles`` and ``component_id``, the smallest id its links lead to.
 
@@ -146,19 +168,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     members = grouped.select("class", "group", F.lit(True).alias("member"))
     rows = members.unionAll(asks.withColumn("member", F.lit(False)))
-    blocks = rows.groupBy("group").agg(
-        F.expr(f"cast(ceil(count_if(member) / {BLOCK}.0) as int)").alias("member_blocks"),
-        F.expr(f"cast(ceil(count_if(not member) / {BLOCK}.0) as int)").alias("ask_blocks"), F.count("*").alias("rows"),
-    ).where("rows > 1")
-    # Members meet each other in pairs of blocks (i <= j); classes of other groups meet every block of members.
-    placed = rows.join(blocks, "group").withColumn("i", F.pmod(F.xxhash64("class", F.lit(1)), F.when(F.col("member"), F.col("member_blocks")).otherwise(F.col("ask_blocks"))).cast("int"))
-    met = placed.select(
-        "class", "group", "member", "i",
-        F.explode(F.expr("""case when member then concat(
-            transform(sequence(0, member_blocks - 1), j -> struct(true as inner, least(i, j) as a, greatest(i, j) as b)),
-            if(ask_blocks > 0, transform(sequence(0, greatest(ask_blocks, 1) - 1), j -> struct(false as inner, i as a, j as b)), array()))
-            else transform(sequence(0, member_blocks - 1), j -> struct(false as inner, j as a, i as b)) end""")).alias("cell"),
-    ).select("group", "cell.*", "class", F.expr("if(inner, i = a, member)").alias("left"))
+    met = meetings(rows)
 
     def open_group(cell: pa.Table) -> pa.Table:
         keys = cell["class"].to_pylist()
@@ -172,10 +182,10 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
             if not inner:
                 right = [i for i in right if 100 * len(np.intersect1d(sets[i], union, assume_unique=True)) >= percent * len(sets[i])]
         if left and right:
-            both = _overlaps([sets[i] for i in left], [sets[i] for i in right])
+            both = overlaps([sets[i] for i in left], [sets[i] for i in right])
             sizes = np.array([len(s) for s in sets])
             links = 100 * both >= percent * (sizes[left][:, None] + sizes[right][None, :] - both)
-            pairs = [(keys[left[i]], keys[right[j]]) for i, j in _forest(links) if keys[left[i]] != keys[right[j]]]
+            pairs = [(keys[left[i]], keys[right[j]]) for i, j in forest(links) if keys[left[i]] != keys[right[j]]]
         return pa.table({"a": pa.array([p[0] for p in pairs], pa.binary()), "b": pa.array([p[1] for p in pairs], pa.binary())})
 
     cells = met.join(classes.select("class", "tokens"), "class")

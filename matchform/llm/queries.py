@@ -14,6 +14,7 @@ from matchform.llm.decontamination import decontaminate
 from matchform.llm.jaccard_join import near_duplicates
 from matchform.llm.licenses import scan_licenses
 from matchform.llm.line_dedup import dedup_lines
+from matchform.llm.minhash import minhash_duplicates
 from matchform.llm.quality import score_quality
 from matchform.llm.substring_dedup import dedup_passages
 
@@ -81,3 +82,9 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Probability that each document is good text, and whether to keep it."""
     out, score = score_quality(_documents(spark, folder))
     return out.select("doc_id", score.alias("score"), (score >= 0.5).alias("keep"))
+
+
+def minhash_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """The near-duplicate group of each document by MinHash (2-word shingles, similarity 0.8), and whether it is the one to keep."""
+    out = minhash_duplicates(_documents(spark, folder), words=2, percent=80)
+    return out.withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True)))

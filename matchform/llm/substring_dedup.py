@@ -120,7 +120,12 @@ def dedup_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     single = single.join(earliest, "window").where(F.col(id_col) > F.col("first_id")).select(id_col, "start", F.lit(1).cast("long").alias("n"))
     repeated = whole.unionAll(single)
     span_id, spans = fresh(docs, "span_id"), fresh(docs, "repeat_spans")
-    by_doc = repeated.groupBy(F.col(id_col).alias(span_id)).agg(F.collect_list(F.struct("start", "n")).alias(spans))
+    by_doc = materialize(repeated.groupBy(F.col(id_col).alias(span_id)).agg(F.collect_list(F.struct("start", "n")).alias(spans)))
+    losers = repeated_hashes(by_doc.select(F.xxhash64(span_id)), lambda batch: iter([np.repeat(batch.column(0).to_numpy().view(np.uint64), 2)]), filter_bits)
+
+    @F.arrow_udf("boolean")
+    def may_lose(keys: pa.Array) -> pa.Array:
+        return pa.array(is_repeated(losers.value, keys.to_numpy().view(np.uint64)))
 
     @F.arrow_udf("text string, n_words long, n_removed long")
     def remove(texts: pa.Array, spans: pa.Array) -> pa.Array:
@@ -150,6 +155,10 @@ def dedup_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         )
 
     done = fresh(docs, "passage_dedup")
-    out = docs.join(by_doc.hint("shuffle_hash"), docs[id_col] == by_doc[span_id], "left").withColumn(done, remove(text_col, spans))
+    # Only texts that may lose words to another document are shuffled to meet their spans.
+    some = may_lose(F.xxhash64(id_col))
+    joined = docs.where(some).join(by_doc.hint("shuffle_hash"), F.col(id_col) == F.col(span_id), "left")
+    others = docs.where(~some).select("*", F.lit(None).cast(by_doc.schema[span_id].dataType).alias(span_id), F.lit(None).cast(by_doc.schema[spans].dataType).alias(spans))
+    out = joined.unionAll(others).withColumn(done, remove(text_col, spans))
     out = with_text(out, text_col, F.coalesce(F.col(done).text, F.col(text_col)))
     return out.withColumn(done, F.struct(F.col(done).n_words.alias("n_words"), F.col(done).n_removed.alias("n_removed"))).drop(span_id, spans)

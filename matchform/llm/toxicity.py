@@ -170,7 +170,8 @@ def fit(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: st
         return blind
     share = F.pmod(F.xxhash64(F.col(id_col), F.lit(1)), F.lit(1 << 20)) / (1 << 20)
     chosen = known.where(share < F.when(F.col("label") == 1, sample / counts[1]).otherwise(sample / counts[0]))
-    rows = docs.select(id_col, text_col).join(chosen, id_col).select(text_col, "label")
+    # About 2 * sample ids at most, so the texts stay where they are.
+    rows = docs.select(id_col, text_col).join(F.broadcast(chosen), id_col).select(text_col, "label")
 
     def learn(batches):
         texts, known = [], []
