@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..config import BASE_SIDE_FEATURES, OPP_STATS, STATS
+from ..config import BASE_FEATURES, BASE_SIDE_FEATURES, OPP_STATS, STATS
 from ..functions import text
 from ..functions.ratios import ratio_columns
 
@@ -28,3 +28,22 @@ def upcoming_features(team_games: DataFrame, odds: DataFrame) -> DataFrame:
         *[F.coalesce(f"games_{side}", F.lit(0)).cast("long").alias(f"games_{side}") for side in ("home", "away")],
         *[f"{c}_{side}" for side in ("home", "away") for c in BASE_SIDE_FEATURES], "spread",
     )
+
+
+def picks(games: DataFrame, odds: DataFrame, rows: DataFrame, chosen: tuple[str, dict] | None) -> DataFrame:
+    """``home`` or ``away`` for each upcoming game by the ``chosen`` model and setting, refitted on all past ``rows``.
+
+    ``pick`` is null where a feature is missing or there are no past rows. ``covered`` is the side that covered by the
+    scores of the betting row, null if that is unknown or a push; it never enters the pick.
+    """
+    from ..ml import search
+
+    complete = F.greatest(*[F.col(c).isNull() for c in BASE_FEATURES]) == F.lit(False)
+    new = games.select("row_no", "game_id", "spread", F.when(complete, F.array(*BASE_FEATURES)).alias("features"))
+    judged = search.refit(rows, *chosen)(new) if chosen else new.withColumn("prediction", F.lit(None).cast("double"))
+    margin = F.col("away_score") - F.col("home_score")
+    return judged.join(odds.select("row_no", "home_score", "away_score"), "row_no", "left").select(
+        "row_no", "game_id", F.lit(chosen and chosen[0]).cast("string").alias("model"),
+        F.when(F.col("prediction") == 1, "home").when(F.col("prediction") == 0, "away").alias("pick"),
+        F.when(margin < F.col("spread"), "home").when(margin > F.col("spread"), "away").alias("covered"),
+    )

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import archive, crawl, market, matchups, players, reports, teams, upcoming
+from ..operators import archive, crawl, market, matchups, players, ratings, reports, teams, upcoming
 from ..sources import odds as odds_src
 from ..sources import pages
 from .chain import Chain
@@ -82,6 +82,14 @@ def model_table(spark: SparkSession, base: str) -> DataFrame:
     return Chain(spark, base).model_table()
 
 
+def csv_stage_chain(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """The model table, by way of four stages that hand over headed CSV files per season under ``out``."""
+    from ..session import new_run_dir
+    from .rebuild import csv_stages
+
+    return csv_stages(Chain(spark, base), out or new_run_dir(spark, "csv-stages"))
+
+
 # ---- archive quality --------------------------------------------------------------------
 
 
@@ -191,6 +199,11 @@ def season_standings(spark: SparkSession, base: str) -> DataFrame:
     return reports.season_standings(c.team_games, c.inputs.teams)
 
 
+def adjusted_ratings(spark: SparkSession, base: str) -> DataFrame:
+    """Clubs rated per season by scoring margin, adjusted for the strength of their opponents."""
+    return ratings.adjusted_ratings(Chain(spark, base).team_games)
+
+
 def season_overview(spark: SparkSession, base: str) -> DataFrame:
     c = Chain(spark, base)
     return reports.season_overview(c.team_games, c.inputs.teams, c.odds)
@@ -269,6 +282,15 @@ def model_rows(spark: SparkSession, base: str, feature_set: str = "base") -> Dat
     return materialize(prepare.stratified_folds(scaled))
 
 
+def search_rows(model: DataFrame, feature_set: str = "base") -> DataFrame:
+    """Raw features with folds, written once; searches fit scaling inside each fold. The order is fixed, so seeds hold."""
+    from ..ml import prepare
+    from ..session import materialize
+
+    rows = prepare.stratified_folds(prepare.assemble_features(model, feature_set))
+    return materialize(rows.repartition("row_key").sortWithinPartitions("row_key"))
+
+
 def assemble_features(spark: SparkSession, base: str, feature_set: str = "base") -> DataFrame:
     """Feature arrays and labels of the model rows without a missing feature."""
     from ..ml import prepare
@@ -369,22 +391,29 @@ def random_search(spark: SparkSession, base: str, model: str = "logistic", n: in
     """Ten sampled settings of a model cross-validated; the best mean accuracy is marked."""
     from ..ml import search
 
-    return search.random_search(model_rows(spark, base), model, n)
+    return search.random_search(search_rows(Chain(spark, base).model_table()), model, n)
 
 
-def repeated_search(spark: SparkSession, base: str, searches: int = 20,
-                    models: tuple[str, ...] = ("logistic", "tree", "forest", "neighbours", "svm")) -> DataFrame:
-    """Mean of the best cross-validated scores over repeated searches, one row per model.
+#: Searches per model, and the number of principal components it is fitted on (None: scaled base features).
+SEARCHES = [("logistic", 20, None), ("tree", 20, None), ("neighbours", 20, None), ("svm", 10, None), ("forest", 1, 25), ("svm", 10, 25)]
 
-    Neighbour searches share one pass over the rows. The other models fit every distinct setting six times through
-    Spark ML, which takes long; ``models`` can name fewer.
+
+def repeated_search(spark: SparkSession, base: str, searches: list[tuple[str, int, int | None]] = SEARCHES) -> DataFrame:
+    """Mean of the best cross-validated scores over repeated searches, one row per model and kind of features.
+
+    A forest is searched once, on component scores of the extended features; support vectors on both kinds.
     """
     from functools import reduce
 
     from ..ml import search
+    from ..session import materialize
 
-    rows = model_rows(spark, base)
-    found = [search.repeated_search(search.score_table(rows, m, searches)).select(F.lit(m).alias("model"), "*") for m in models]
+    table = materialize(Chain(spark, base).model_table())
+    rows = {kind: search_rows(table, kind) for kind in sorted({"extended" if k else "base" for _, _, k in searches})}
+    found = []
+    for model, times, k in searches:
+        scores = search.score_table(rows["extended" if k else "base"], model, times, n_components=k)
+        found.append(search.repeated_search(scores).select(F.lit(model).alias("model"), F.lit("components" if k else "scaled").alias("features"), "*"))
     return reduce(DataFrame.unionByName, found)
 
 
@@ -392,7 +421,22 @@ def best_candidate(spark: SparkSession, base: str, searches: int = 20) -> DataFr
     """Best candidate per search from the score table of repeated neighbour searches."""
     from ..ml import search
 
-    return search.best_candidate(search.score_table(model_rows(spark, base), searches=searches))
+    return search.best_candidate(search.score_table(search_rows(Chain(spark, base).model_table()), searches=searches))
+
+
+def upcoming_picks(spark: SparkSession, base: str, seed: int = 0) -> DataFrame:
+    """The side of the spread to take in every upcoming game, by the model that did best on past games.
+
+    The model and its setting are chosen by cross-validation and refitted on all games up to the last archived day.
+    """
+    from ..ml import search
+    from ..session import materialize
+
+    c = Chain(spark, base)
+    known = c.archived.agg(F.max("game_date")).scalar()
+    rows = search_rows(c.model_table().where(F.col("game_date") <= known))
+    games = materialize(upcoming.upcoming_features(teams.team_games(c.archived), c.odds))
+    return upcoming.picks(games, c.odds, rows, search.choose(rows, seed=seed))
 
 
 # ---- incremental loads ------------------------------------------------------------------

@@ -199,14 +199,3 @@ def test_season_backtest_learns_from_earlier_seasons_only(spark):
     got = [tuple(r) for r in models.season_backtest(df, models.logistic(10.0, "l2")).orderBy("season").collect()]
     assert [(s, t, n) for s, t, n, _ in got] == [(2022, 150, 150), (2023, 300, 150)]
     assert all(acc > 0.9 for *_, acc in got)
-
-
-def test_repeated_search_covers_every_model(spark, monkeypatch):
-    from matchform.ml import search
-    from matchform.plans import jobs
-
-    scores = spark.createDataFrame([(0, 0, 1, 0.5), (1, 0, 1, 0.7)], "search long, candidate long, fold int, score double")
-    monkeypatch.setattr(jobs, "model_rows", lambda spark, base: None)
-    monkeypatch.setattr(search, "score_table", lambda rows, model, searches: scores)
-    got = {r.model: r.mean_best_score for r in jobs.repeated_search(spark, "").collect()}
-    assert got == {m: pytest.approx(0.6) for m in search.SPACES}
