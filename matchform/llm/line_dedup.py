@@ -63,7 +63,8 @@ def dedup_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
             yield pa.record_batch([ids, pa.array([keys[k] for k in keep], pa.binary())], names=[id_col, "line_key"])
 
     shared = materialize(narrow.mapInArrow(suspects, schema_with(docs, id_col, "line_key binary")))
-    keepers = shared.groupBy("line_key").agg(F.min(id_col).alias("keeper"), F.max(id_col).alias("last")).where("keeper < last")
+    # Written, so that the join below reads plain shuffles, which adaptive execution can split at a very common line.
+    keepers = materialize(shared.groupBy("line_key").agg(F.min(id_col).alias("keeper"), F.max(id_col).alias("last")).where("keeper < last"))
     drop_id, keys = fresh(docs, "drop_id"), fresh(docs, "drop_keys")
     drops = (
         shared.join(keepers, "line_key").where(F.col(id_col) > F.col("keeper"))
