@@ -1,4 +1,4 @@
-"""Words of document texts as arrays of 64-bit hashes, computed a few megabytes at a time.
+"""Words of document texts as arrays of 64-bit hashes, computed about a megabyte at a time.
 
 Texts are handled as UTF-8 bytes: ``bytes.lower`` changes A-Z only, and a word is a run of bytes
 outside a separator set. Null texts count as empty.
@@ -16,7 +16,7 @@ import xxhash
 BLANKS = bytes([0x20, *range(0x09, 0x0E)])
 NON_ALNUM = bytes(i for i in range(128) if not chr(i).isalnum())
 
-CHUNK_BYTES = 4 << 20
+CHUNK_BYTES = 1 << 20
 _LONG_WORD = 64
 _MASKS = np.array([(1 << (8 * i)) - 1 for i in range(8)] + [2**64 - 1], dtype=np.uint64)
 
