@@ -6,15 +6,19 @@ written to the shared folder of ``spark.checkpoint.dir`` and read again, so a lo
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchform.llm import toxicity
 from matchform.llm.byte_bpe import encode
 from matchform.llm.decontamination import decontaminate
+from matchform.llm.frames import fresh
 from matchform.llm.jaccard_join import near_duplicates
 from matchform.llm.line_dedup import dedup_lines
-from matchform.session import new_run_dir
+from matchform.llm.repeats import is_repeated, repeated_hashes
+from matchform.session import materialize, new_run_dir
 
 TOXIC_FROM = 0.7
 
@@ -42,8 +46,25 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
     no_id = F.col("doc_id").isNull()
     digest = F.unhex(F.sha1(F.concat_ws("\0", no_id.cast("string"), F.col("doc_id").cast("string"), "text").cast("binary")))
     rows = docs.select(F.struct(no_id.alias("no_id"), "doc_id", digest.alias("digest")).alias("row"), "text")
-    first = near_duplicates(rows, id_col="row", words=5, percent=80).where("row.digest = component_id.digest").select("row.digest").distinct()
-    return docs.withColumn("digest", digest).join(first, "digest", "left_semi").dropDuplicates(["digest"]).select(docs.columns)
+    groups = materialize(near_duplicates(rows, id_col="row", words=5, percent=80).select("row.digest", F.col("component_id.digest").alias("first")))
+    several = groups.groupBy("first").agg(F.count("*").alias("rows")).where("rows > 1").select("first")
+    members = groups.join(several, "first", "left_semi").select("digest")
+
+    def twice(batch: pa.RecordBatch):
+        yield np.repeat(batch.column(0).to_numpy().view(np.uint64), 2)
+
+    grouped = repeated_hashes(members.select(F.xxhash64("digest")), twice)
+
+    @F.arrow_udf("boolean")
+    def in_group(keys: pa.Array) -> pa.Array:
+        return pa.array(is_repeated(grouped.value, keys.to_numpy().view(np.uint64)))
+
+    # Documents that stand alone stay where they are; only texts of groups are shuffled to choose one of each.
+    key, flag = fresh(docs, "digest"), fresh(docs, "in_group")
+    marked = docs.withColumn(key, digest).withColumn(flag, in_group(F.xxhash64(key)))
+    first = groups.where("digest = first").select(F.col("digest").alias(key)).distinct()
+    chosen = marked.where(F.col(flag)).join(first, key, "left_semi").dropDuplicates([key])
+    return marked.where(~F.col(flag)).unionByName(chosen.select(marked.columns)).select(docs.columns)
 
 
 def cut_benchmarks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
