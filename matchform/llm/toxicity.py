@@ -95,11 +95,10 @@ def train(texts: list[bytes], labels: np.ndarray, epochs: int = 12, rate: float
     and calibrates the probabilities, the rarer class counting for more.
     """
     rng = np.random.default_rng(seed)
-    split = [words_of(t) for t in texts]
-    vocabulary = {w: i for i, w in enumerate({w for own in split for w in own})}
+    vocabulary: dict[bytes, int] = {}
+    ids = [np.array([vocabulary.setdefault(w, len(vocabulary)) for w in words_of(t)], np.int64) for t in texts]
     buckets, starts = ngrams([*vocabulary])
     sizes = np.diff(starts)
-    ids = [np.array([vocabulary[w] for w in own], np.int64) for own in split]
     spans = [(d, a, b) for d, own in enumerate(ids) if len(own) and d % 5 for a, b in _stretches(len(own))]
     doc, low, high = np.array(spans, np.int64).reshape(-1, 3).T
     vectors, step = np.zeros((BUCKETS, WIDTH), np.float32), np.full(BUCKETS, 1e-3, np.float32)
