@@ -11,6 +11,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ..functions import text
 from ..operators import archive, context, crawl, matchups, teams
 from ..sources import odds as odds_src
 from ..sources import pages, routing
@@ -30,7 +31,11 @@ class Chain:
 
     @cached_property
     def archived(self) -> DataFrame:
-        return self._only_seasons(archive.archive_player_games(self.inputs.player_lines))
+        # Lines of one game share its date, so seasons are picked before lines are grouped.
+        lines = self.inputs.player_lines
+        if self.seasons is not None:
+            lines = lines.filter(text.season_of(text.parse_mdy(lines["game_date"])).isin(list(self.seasons)))
+        return archive.archive_player_games(lines)
 
     @cached_property
     def scoreboard(self) -> DataFrame:

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import archive, crawl, market, matchups, players, ratings, reports, teams, upcoming
+from ..operators import archive, crawl, forecast, market, matchups, players, ratings, reports, teams, upcoming
 from ..sources import odds as odds_src
 from ..sources import pages
 from .chain import Chain
@@ -173,6 +173,13 @@ def strategy_returns(spark: SparkSession, base: str) -> DataFrame:
     return market.strategy_returns(Chain(spark, base).feature_matrix())
 
 
+def margin_forecast(spark: SparkSession, base: str, penalty: float = 1.0) -> DataFrame:
+    """Own forecast of every game's margin from earlier games, beside the bookmaker's line."""
+    c = Chain(spark, base)
+    games = matchups.feature_matrix(matchups.matchups(c.team_form(), forecast.first_lines(c.odds)))
+    return forecast.margin_forecast(games, penalty)
+
+
 def upcoming_features(spark: SparkSession, base: str) -> DataFrame:
     """Model features of games with a betting line that the archive has no box score for yet."""
     c = Chain(spark, base)
@@ -204,6 +211,19 @@ def adjusted_ratings(spark: SparkSession, base: str) -> DataFrame:
     return ratings.adjusted_ratings(Chain(spark, base).team_games)
 
 
+def player_ratings(spark: SparkSession, base: str, penalty: float = 10.0) -> DataFrame:
+    """Players rated per season by their effect on the score, adjusted for team-mates and opponents."""
+    from ..session import materialize
+
+    lines = materialize(Chain(spark, base).player_games)
+    return ratings.player_ratings(teams.team_games(lines), lines, penalty)
+
+
+def absent_players(spark: SparkSession, base: str) -> DataFrame:
+    """How much of each club's form so far came from players who miss the game."""
+    return players.absent_players(Chain(spark, base).player_games)
+
+
 def season_overview(spark: SparkSession, base: str) -> DataFrame:
     c = Chain(spark, base)
     return reports.season_overview(c.team_games, c.inputs.teams, c.odds)

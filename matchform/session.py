@@ -60,3 +60,14 @@ def materialize(df):
     """
     work_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def store(df):
+    """Writes ``df`` as Parquet to a new folder in the work folder and reads it back.
+
+    For loops of many steps: a checkpoint still carries the constraints that the optimizer found in earlier steps, whose
+    number can double with every step. Files carry none.
+    """
+    path = new_run_dir(df.sparkSession, "step")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
