@@ -113,6 +113,12 @@ def _typed_exprs(game_id: str = "canonical_id") -> dict:
     }
 
 
+def typed_rows(latest: DataFrame, keep: list) -> DataFrame:
+    """Resolved lines as player-game rows, after the columns to ``keep``."""
+    exprs = _typed_exprs()
+    return latest.select(*keep, *[exprs[c].alias(c) for c in PLAYER_GAME_COLUMNS])
+
+
 def drop_markers(lines: DataFrame) -> DataFrame:
     """Drops header and footer rows (trimmed name ``Reserves`` or ``Team Totals``)."""
     return lines.filter(~F.trim("name").isin(*MARKER_ROWS))
@@ -125,11 +131,7 @@ def archive_player_games(player_lines: DataFrame, keep_keys: bool = False) -> Da
     incremental merge needs to resolve later batches against earlier ones.
     """
     latest = latest_lines(drop_markers(player_lines))
-    exprs = _typed_exprs()
-    out = [exprs[c].alias(c) for c in PLAYER_GAME_COLUMNS]
-    if keep_keys:
-        out = [*GAME_KEY, "name_key", "seq", F.col("game_id").alias("raw_id"), *out]
-    return latest.select(*out)
+    return typed_rows(latest, [*GAME_KEY, "name_key", "seq", F.col("game_id").alias("raw_id")] if keep_keys else [])
 
 
 def canonical_game_ids(player_lines: DataFrame) -> DataFrame:

@@ -9,13 +9,14 @@ from ..config import PLAYER_GAME_COLUMNS, STATS
 from ..functions import text
 
 
-def crawled_player_games(lines: DataFrame, games: DataFrame) -> DataFrame:
+def crawled_player_games(lines: DataFrame, games: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Box-score lines typed as player-game rows, taking game attributes from the scoreboard.
 
     The side read from the page decides club, opponent and scores, so the id is right from the
-    start and needs no repair.
+    start and needs no repair. Other columns of either side to ``keep`` come first.
     """
-    g = games.select("game_id", "season", "game_date", "home_team", "away_team", "home_score", "away_score", "box_url")
+    fields = ["game_id", "season", "game_date", "home_team", "away_team", "home_score", "away_score", "box_url"]
+    g = games.select(*fields, *[c for c in keep or [] if c in games.columns])
     joined = lines.join(g, lines["page_url"] == g["box_url"], "inner")
     home = F.col("side") == "home"
     team_score = F.when(home, F.col("home_score")).otherwise(F.col("away_score"))
@@ -36,7 +37,7 @@ def crawled_player_games(lines: DataFrame, games: DataFrame) -> DataFrame:
         "plus_minus": F.col("plus_minus"),
         **{s: F.col(s) for s in STATS},
     }
-    return joined.select(*[cols[c].alias(c) for c in PLAYER_GAME_COLUMNS])
+    return joined.select(*(keep or []), *[cols[c].alias(c) for c in PLAYER_GAME_COLUMNS])
 
 
 def combine_player_games(archived: DataFrame, crawled: DataFrame) -> DataFrame:

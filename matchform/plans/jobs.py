@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import archive, crawl, forecast, market, matchups, players, ratings, reports, teams, upcoming
+from ..operators import archive, crawl, forecast, known, market, matchups, players, ratings, reports, teams, upcoming
 from ..sources import odds as odds_src
 from ..sources import pages
 from .chain import Chain
@@ -72,6 +72,13 @@ def team_form(spark: SparkSession, base: str) -> DataFrame:
     return Chain(spark, base).team_form()
 
 
+def form_as_known(spark: SparkSession, base: str) -> DataFrame:
+    """Each club's form as it stood on the morning of every game, from what had arrived by then."""
+    c = Chain(spark, base)
+    i = c.inputs
+    return known.form_as_known(c.team_games, known.known_team_games(i.player_lines, i.scoreboard_pages, i.boxscore_pages))
+
+
 def feature_matrix(spark: SparkSession, base: str) -> DataFrame:
     """Matchups with a betting row where both clubs are past their twentieth game."""
     return matchups.published_feature_matrix(Chain(spark, base).feature_matrix())
