@@ -47,7 +47,10 @@ def feature_moments(rows: DataFrame, width: int) -> tuple[list[float], list[floa
 def standardize(rows: DataFrame, width: int | None = None) -> DataFrame:
     """Scales each feature to zero mean and unit population deviation; constant features give 0."""
     if width is None:
-        width = len(rows.select("features").first()[0])
+        first = rows.select("features").first()
+        if first is None:
+            return rows
+        width = len(first[0])
     means, sds = feature_moments(rows, width)
     return scale_with(rows, means, sds)
 
