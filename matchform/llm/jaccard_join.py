@@ -4,8 +4,9 @@ Exact, in four steps:
 
 1. Documents with too many shingles that no other document holds cannot have a partner. A filter of repeated
    shingles drops them; identical shingle sets become one class.
-2. Similar classes are put into one group (same smallest shared shingle). The token-group matrix holds, for each
-   group, its members' rarest shingles; a class asks only groups that share one of its own rarest.
+2. Every class is held against the most typical one among those that share its rarest shingles. Classes linked in this
+   way form one group. The token-group matrix holds, for each group, its members' rarest shingles; a class asks only
+   larger groups that share one of its own rarest.
 3. A task opens one group for a block of asking classes. Askers whose overlap with the union of the group's tokens is
    too small are passed over; the others are compared with every member at once.
 4. Tasks return only links that join separate documents, and Spark reduces these to components.
@@ -61,6 +62,20 @@ def overlaps(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
     return total.astype(np.int64)
 
 
+def similar(percent: int):
+    """A function of two columns of shingle sets: is their Jaccard similarity at least ``percent`` / 100?"""
+
+    @F.arrow_udf("boolean")
+    def reaches(a: pa.Array, b: pa.Array) -> pa.Array:
+        out = []
+        for x, y in zip(a.to_pylist(), b.to_pylist()):
+            both = len(np.intersect1d(np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64), assume_unique=True))
+            out.append(100 * both >= percent * ((len(x) + len(y)) // 8 - both))
+        return pa.array(out, pa.bool_())
+
+    return reaches
+
+
 def forest(links: np.ndarray) -> list[tuple[int, int]]:
     """Links that are enough to reach every linked row and column of the matrix: at most one for each."""
     n, free_rows, free_cols, out = len(links), links.any(1), links.any(0), []
@@ -159,37 +174,58 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     ranked = shared.groupBy("class", "n").agg(F.sort_array(F.collect_list(F.struct("held", "token"))).alias("ranked"))
     # Of n shingles, any partner shares at least ceil(n * percent / 100); so it shares one of the n - that + 1 rarest.
     rare = F.expr(f"cast(n - ceil(n * {percent} / 100.0) + 1 - (n - size(ranked)) as int)")
-    grouped = materialize(
-        ranked.withColumn("rare", rare).where("rare > 0")
-        .select("class", F.array_min(F.transform("ranked", lambda t: F.xxhash64(t.token))).alias("group"), F.slice("ranked.token", F.lit(1), F.col("rare")).alias("rare"))
-    )
-    matrix = grouped.select("group", F.explode("rare").alias("token")).distinct()
-    asks = grouped.select("class", F.col("group").alias("own"), F.explode("rare").alias("token")).join(matrix, "token").where("group < own").select("class", "group").distinct()
-
-    members = grouped.select("class", "group", F.lit(True).alias("member"))
-    rows = members.unionAll(asks.withColumn("member", F.lit(False)))
-    met = meetings(rows)
+    # A class without changes of its own is typical: all of its shingles are common.
+    typical = F.struct((F.size("ranked") / F.col("n")).alias("shared"), F.col("ranked")[0].held.alias("held"), "class")
+    rarest = materialize(ranked.withColumn("rare", rare).where("rare > 0").select("class", "n", F.size("ranked").alias("known"), typical.alias("typical"), F.slice("ranked.token", F.lit(1), F.col("rare")).alias("rare")))
+    by_token = rarest.select("class", "n", "typical", F.explode("rare").alias("token"))
+
+    # Every class is held against one leader, the most typical class that shares its rarest shingles. That settles copies.
+    leaders = materialize(by_token.groupBy("token").agg(F.max("typical").getField("class").alias("leader"), F.count("*").alias("rows")).where("rows > 1").drop("rows"))
+    led = by_token.select("class", "token").join(leaders, "token").where("class != leader").groupBy("class", "leader").count()
+    led = led.groupBy("class").agg(F.max_by("leader", F.struct("count", "leader")).alias("leader"))
+    sets = classes.select("class", "tokens")
+    close = led.join(sets, "class").join(sets.toDF("leader", "leader_tokens"), "leader").where(similar(percent)("tokens", "leader_tokens"))
+    close = materialize(close.select(F.col("class").alias("a"), F.col("leader").alias("b")))
+
+    # What is linked by now is one group. Small groups ask larger ones that hold one of their rarest shingles.
+    grouped = rarest.join(components(close), F.col("class") == F.col("node"), "left")
+    grouped = materialize(grouped.select("class", "n", "known", "rare", F.coalesce("root", "class").alias("group")))
+    sizes = materialize(grouped.groupBy("group").agg(F.count("*").alias("size")))
+    ranks = grouped.join(sizes, "group").select("class", "n", "known", F.struct("size", "group").alias("own"), F.posexplode("rare").alias("place", "token"))
+    ranks = ranks.withColumn("after", F.col("known") - F.col("place") - 1)
+    matrix = materialize(ranks.groupBy("token", F.col("own").alias("asked")).agg(F.min("n").alias("least"), F.max("n").alias("most"), F.max("after").alias("rest")))
+    # The first shingle that two sets share, from the rarest on, leaves enough behind it in both; and their sizes are close.
+    enough = (100 + percent) * (1 + F.least("after", "rest")) >= percent * (F.col("n") + F.col("least"))
+    fits = (F.col("own") < F.col("asked")) & enough & (100 * F.col("most") >= percent * F.col("n"))
+    asks = materialize(ranks.join(matrix, "token").where(fits).select("class", F.col("asked.group").alias("group")).distinct())
+
+    # Askers and members of a group meet in cells of one block each.
+    blocks = asks.groupBy("group").agg(F.expr(f"cast(ceil(count(*) / {BLOCK}.0) as int)").alias("askers")).join(sizes, "group")
+    blocks = materialize(blocks.select("group", "askers", F.expr(f"cast(ceil(size / {BLOCK}.0) as int)").alias("members")))
+
+    def deal(rows: DataFrame, own: str, others: str, asks: bool) -> DataFrame:
+        block = F.pmod(F.xxhash64("class", F.lit(1)), own).cast("int").alias(own)
+        return rows.join(blocks, "group").select("class", "group", F.lit(asks).alias("asks"), block, F.explode(F.sequence(F.lit(0), F.col(others) - 1)).alias(others))
+
+    met = deal(asks, "askers", "members", True).unionByName(deal(grouped.select("class", "group"), "members", "askers", False))
 
     def open_group(cell: pa.Table) -> pa.Table:
         keys = cell["class"].to_pylist()
-        sets = [np.frombuffer(x, np.uint64) for x in cell["tokens"].to_pylist()]
-        left = [i for i, x in enumerate(cell["left"].to_pylist()) if x]
-        inner = cell["inner"][0].as_py() and cell["a"][0].as_py() == cell["b"][0].as_py()
-        right = left if inner else sorted({*range(len(keys))} - {*left})
+        tokens = [np.frombuffer(x, np.uint64) for x in cell["tokens"].to_pylist()]
+        asking = np.array(cell["asks"].to_pylist(), bool)
+        left, right = np.flatnonzero(~asking).tolist(), np.flatnonzero(asking).tolist()
         pairs = []
         if left and right:
-            union = np.unique(np.concatenate([sets[i] for i in left]))
-            if not inner:
-                right = [i for i in right if 100 * len(np.intersect1d(sets[i], union, assume_unique=True)) >= percent * len(sets[i])]
+            union = np.unique(np.concatenate([tokens[i] for i in left]))
+            right = [i for i in right if 100 * len(np.intersect1d(tokens[i], union, assume_unique=True)) >= percent * len(tokens[i])]
         if left and right:
-            both = overlaps([sets[i] for i in left], [sets[i] for i in right])
-            sizes = np.array([len(s) for s in sets])
-            links = 100 * both >= percent * (sizes[left][:, None] + sizes[right][None, :] - both)
-            pairs = [(keys[left[i]], keys[right[j]]) for i, j in forest(links) if keys[left[i]] != keys[right[j]]]
+            both = overlaps([tokens[i] for i in left], [tokens[i] for i in right])
+            many = np.array([len(t) for t in tokens])
+            links = 100 * both >= percent * (many[left][:, None] + many[right][None, :] - both)
+            pairs = [(keys[left[i]], keys[right[j]]) for i, j in forest(links)]
         return pa.table({"a": pa.array([p[0] for p in pairs], pa.binary()), "b": pa.array([p[1] for p in pairs], pa.binary())})
 
-    cells = met.join(classes.select("class", "tokens"), "class")
-    links = cells.groupBy("group", "inner", "a", "b").applyInArrow(open_group, "a binary, b binary")
+    links = close.unionAll(met.join(sets, "class").groupBy("group", "askers", "members").applyInArrow(open_group, "a binary, b binary"))
     nodes = components(links)
     joined = classes.select("class", "first_id").join(nodes, F.col("class") == F.col("node"), "left").withColumn("root", F.coalesce("root", "class"))
     smallest = joined.groupBy("root").agg(F.min("first_id").alias("component"))

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matchform.llm.frames import schema_with
-from matchform.llm.jaccard_join import components, forest, meetings, overlaps, shingle_sets
+from matchform.llm.jaccard_join import components, forest, meetings, overlaps, shingle_sets, similar
 from matchform.llm.repeats import FILTER_BITS, is_repeated, repeated_hashes
 from matchform.llm.words import mix, texts_of
 from matchform.session import materialize
@@ -143,16 +143,8 @@ def minhash_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str =
 
     sets = materialize(narrow.select(text_col).mapInArrow(full_sets, "class binary, tokens binary").groupBy("class").agg(F.first("tokens").alias("tokens")))
 
-    @F.arrow_udf("boolean")
-    def similar(a: pa.Array, b: pa.Array) -> pa.Array:
-        out = []
-        for x, y in zip(a.to_pylist(), b.to_pylist()):
-            both = len(np.intersect1d(np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64), assume_unique=True))
-            out.append(100 * both >= percent * ((len(x) + len(y)) // 8 - both))
-        return pa.array(out, pa.bool_())
-
     held = best.join(sets, "class").join(sets.toDF("leader", "leader_tokens"), "leader")
-    links = materialize(held.where(similar("tokens", "leader_tokens")).select(F.col("class").alias("a"), F.col("leader").alias("b")))
+    links = materialize(held.where(similar(percent)("tokens", "leader_tokens")).select(F.col("class").alias("a"), F.col("leader").alias("b")))
 
     # Bands whose classes are not all linked by now: everyone outside the largest linked part meets everyone.
     roots = classes.join(components(links), F.col("class") == F.col("node"), "left").select("class", "sketch", "bands", F.coalesce("root", "class").alias("root"))
