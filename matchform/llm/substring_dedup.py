@@ -3,8 +3,11 @@
 Seeds are winnowed anchors: of the short word runs inside every window of the threshold length, the one with the
 smallest hash. Equal windows have equal anchors, so documents that share a passage meet on its anchors. The stretch
 around an anchor is then compared whole, and window by window only where an anchor has several surroundings;
-neighbouring matches join into the longest repeated passages. Fixed-size filters single out what may repeat, so that
-only such places are shuffled.
+neighbouring matches join into the longest repeated passages.
+
+Fixed-size filters single out what may repeat, and remember where each stretch and window came first. A place that such a
+filter does not know is a later one, and loses its words where the text lies. Only places that may be first ones are
+compared exactly by a join: few while the filters have room, all of them once they are full.
 """
 
 from __future__ import annotations
@@ -32,18 +35,43 @@ def _lowest(values: np.ndarray, width: int) -> np.ndarray:
 
 
 def _seeds(texts: list[bytes], min_words: int):
-    """Windows of ``texts`` (hashes, bounds per text), and where in that array each anchor's windows start, with its hash."""
+    """Word bounds per text, windows (hashes, bounds per text), and where in that array each anchor's windows start, with its hash."""
     seed = max(1, min_words * 2 // 5)
     h, bounds = hash_words(texts)
     windows, at = doc_grams(h, bounds, min_words)
     if not len(windows):
-        return windows, at, np.zeros(0, np.int64), windows
+        return bounds, windows, at, np.zeros(0, np.int64), windows
     grams, gram_at = doc_grams(h, bounds, seed)
     lowest = _lowest(grams, min_words - seed + 1)
     counts = np.diff(at)
     lowest = lowest[np.repeat(gram_at[:-1] - at[:-1], counts) + np.arange(at[-1])]
     cuts = np.flatnonzero(np.diff(lowest, prepend=-1))
-    return windows, at, cuts, grams[lowest[cuts]]
+    return bounds, windows, at, cuts, grams[lowest[cuts]]
+
+
+def _ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """All positions of the ranges that begin at ``starts``, one range after the other."""
+    return np.repeat(starts - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
+
+
+def _unsigned(column: pa.Array) -> np.ndarray:
+    return column.to_numpy(zero_copy_only=False).view(np.uint64)
+
+
+def _first_places(df: DataFrame, filter_bits: int):
+    """A filter of what came first where: ``df`` holds a hash and the key of its first document. Each pair has two marks."""
+
+    def marks(batch):
+        place = mix(_unsigned(batch.column(0)) ^ _unsigned(batch.column(1)))
+        yield np.repeat(np.concatenate([place, mix(place)]), 2)
+
+    return repeated_hashes(df, marks, filter_bits)
+
+
+def _may_be_first(table: np.ndarray, hashes: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """Mask of the hashes that may have come first in the document of their key. False is certain."""
+    place = mix(hashes ^ keys)
+    return is_repeated(table, place) & is_repeated(table, mix(place))
 
 
 def dedup_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_words: int = 20, filter_bits: int = FILTER_BITS) -> DataFrame:
@@ -61,92 +89,119 @@ def dedup_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     def hashes(batch):
         texts = texts_of(batch.column(1))
         for a, b in chunks(texts):
-            yield _seeds(texts[a:b], min_words)[3]
+            yield _seeds(texts[a:b], min_words)[-1]
 
     shared = repeated_hashes(narrow, hashes, filter_bits)
 
-    def anchored(batch):
-        """Places in a batch whose anchor occurs again: windows, their bounds per text, and for each place its text, first window, size, anchor and stretch."""
-        texts = texts_of(batch.column(1))
+    def anchored(texts):
+        """For some texts at a time: their seeds, and the places whose anchor occurs again (text, first window, size, anchor, stretch)."""
         for a, b in chunks(texts):
-            windows, at, cuts, anchors = _seeds(texts[a:b], min_words)
-            if len(cuts):
-                sizes = np.diff(cuts, append=len(windows))
-                order = (np.arange(len(windows)) - np.repeat(cuts, sizes)).astype(np.uint64)
-                stretch = np.add.reduceat(mix(windows + order * np.uint64(0x9E3779B97F4A7C15)), cuts)
-                keep = np.flatnonzero(is_repeated(shared.value, anchors))
-                doc = np.searchsorted(at, cuts[keep], side="right") - 1
-                yield windows, at, doc, a, cuts[keep], sizes[keep], anchors[keep], stretch[keep]
+            bounds, windows, at, cuts, anchors = _seeds(texts[a:b], min_words)
+            sizes = np.diff(cuts, append=len(windows))
+            order = (np.arange(len(windows)) - np.repeat(cuts, sizes)).astype(np.uint64)
+            stretch = np.add.reduceat(mix(windows + order * np.uint64(0x9E3779B97F4A7C15)), cuts) if len(cuts) else anchors
+            keep = np.flatnonzero(is_repeated(shared.value, anchors))
+            doc = np.searchsorted(at, cuts[keep], side="right") - 1
+            yield a, bounds, windows, at, (doc, cuts[keep], sizes[keep], anchors[keep], stretch[keep])
 
     def stretches(batches):
         for batch in batches:
-            for _, at, doc, a, cuts, sizes, anchors, stretch in anchored(batch):
-                columns = [pa.array(anchors.view(np.int64)), pa.array(stretch.view(np.int64)), pa.array(cuts - at[doc]), pa.array(sizes)]
-                yield pa.record_batch([batch.column(0).take(pa.array(doc + a)), *columns], names=[id_col, "anchor", "stretch", "start", "n"])
+            for a, _, _, _, (doc, _, _, anchors, stretch) in anchored(texts_of(batch.column(1))):
+                yield pa.record_batch([batch.column(0).take(pa.array(doc + a)), pa.array(anchors.view(np.int64)), pa.array(stretch.view(np.int64))], names=[id_col, "anchor", "stretch"])
 
-    found = narrow.mapInArrow(stretches, schema_with(docs, id_col, "anchor long, stretch long, start long, n long"))
+    found = narrow.mapInArrow(stretches, schema_with(docs, id_col, "anchor long, stretch long"))
     firsts = materialize(found.groupBy("anchor", "stretch").agg(F.min(id_col).alias("first_id"), F.max(id_col).alias("last_id")))
-    # A stretch known from an earlier document goes whole.
     known = firsts.where("first_id < last_id").select("stretch", "first_id")
-    whole = found.select(id_col, "stretch", "start", "n").join(known, "stretch").where(F.col(id_col) > F.col("first_id")).select(id_col, "start", "n")
 
-    # Where a stretch is new but its anchor has other surroundings too, single windows may still be known.
-    def first_places(batch):
-        yield np.repeat(mix(batch.column(0).to_numpy().view(np.uint64) ^ batch.column(1).to_numpy().view(np.uint64)), 2)
+    def twice(batch):
+        yield np.repeat(_unsigned(batch.column(0)), 2)
 
-    varied = repeated_hashes(firsts.select("anchor"), lambda batch: iter([batch.column(0).to_numpy().view(np.uint64)]), filter_bits)
-    new = repeated_hashes(firsts.select("stretch", F.xxhash64("first_id")), first_places, filter_bits)
+    first_stretch = _first_places(firsts.select("stretch", F.xxhash64("first_id")), filter_bits)
+    several = repeated_hashes(known.select("stretch"), twice, filter_bits)
 
-    def open_windows(batch):
-        """Windows to be compared one by one: their texts, starts and hashes."""
-        keys = batch.column(2).to_numpy().view(np.uint64)
-        for windows, at, doc, a, cuts, sizes, anchors, stretch in anchored(batch):
-            keep = np.flatnonzero(is_repeated(varied.value, anchors) & is_repeated(new.value, mix(stretch ^ keys[doc + a])))
-            lengths = sizes[keep]
-            take = np.repeat(cuts[keep] - np.cumsum(lengths) + lengths, lengths) + np.arange(lengths.sum())
-            doc = np.repeat(doc[keep], lengths)
-            yield doc + a, take - at[doc], windows[take]
+    # A stretch known from an earlier document goes whole.
+    def open_stretches(batches):
+        for batch in batches:
+            keys = _unsigned(batch.column(2))
+            for a, _, _, at, (doc, cuts, sizes, _, stretch) in anchored(texts_of(batch.column(1))):
+                keep = is_repeated(several.value, stretch) & _may_be_first(first_stretch.value, stretch, keys[doc + a])
+                doc, cuts = doc[keep], cuts[keep]
+                columns = [pa.array(stretch[keep].view(np.int64)), pa.array(cuts - at[doc]), pa.array(sizes[keep])]
+                yield pa.record_batch([batch.column(0).take(pa.array(doc + a)), *columns], names=[id_col, "stretch", "start", "n"])
 
-    again = repeated_hashes(narrow, lambda batch: (w for _, _, w in open_windows(batch)), filter_bits)
+    whole = narrow.mapInArrow(open_stretches, schema_with(docs, id_col, "stretch long, start long, n long"))
+    whole = whole.join(known, "stretch").where(F.col(id_col) > F.col("first_id")).select(id_col, "start", "n")
 
-    def singles(batches):
-        for batch in batches:
-            for doc, start, window in open_windows(batch):
-                keep = is_repeated(again.value, window)
-                yield pa.record_batch([batch.column(0).take(pa.array(doc[keep])), pa.array(start[keep]), pa.array(window[keep].view(np.int64))], names=[id_col, "start", "window"])
-
-    single = narrow.mapInArrow(singles, schema_with(docs, id_col, "start long, window long"))
-    earliest = single.groupBy("window").agg(F.min(id_col).alias("first_id"), F.max(id_col).alias("last_id")).where("first_id < last_id")
-    single = single.join(earliest, "window").where(F.col(id_col) > F.col("first_id")).select(id_col, "start", F.lit(1).cast("long").alias("n"))
-    repeated = whole.unionAll(single)
+    # Where a stretch is new but its anchor has other surroundings too, single windows may still be known.
+    varied = repeated_hashes(firsts.select("anchor"), lambda batch: iter([_unsigned(batch.column(0))]), filter_bits)
+
+    def open_windows(windows, places, keys):
+        """Windows to be compared one by one: their texts and positions. ``keys`` has one key for each place."""
+        doc, cuts, sizes, anchors, stretch = places
+        keep = is_repeated(varied.value, anchors) & _may_be_first(first_stretch.value, stretch, keys)
+        return np.repeat(doc[keep], sizes[keep]), _ranges(cuts[keep], sizes[keep])
+
+    def window_hashes(batch):
+        keys = _unsigned(batch.column(2))
+        for a, _, windows, _, places in anchored(texts_of(batch.column(1))):
+            yield windows[open_windows(windows, places, keys[places[0] + a])[1]]
+
+    again = repeated_hashes(narrow, window_hashes, filter_bits)
+
+    def singles(first_window):
+        """Repeated windows, with a filter only those that may be first ones."""
+
+        def rows(batches):
+            for batch in batches:
+                keys = _unsigned(batch.column(2))
+                for a, _, windows, at, places in anchored(texts_of(batch.column(1))):
+                    doc, take = open_windows(windows, places, keys[places[0] + a])
+                    keep = is_repeated(again.value, windows[take])
+                    if first_window:
+                        keep &= _may_be_first(first_window.value, windows[take], keys[doc + a])
+                    doc, take = doc[keep], take[keep]
+                    yield pa.record_batch([batch.column(0).take(pa.array(doc + a)), pa.array(take - at[doc]), pa.array(windows[take].view(np.int64))], names=[id_col, "start", "window"])
+
+        return narrow.mapInArrow(rows, schema_with(docs, id_col, "start long, window long"))
+
+    earliest = materialize(singles(None).groupBy("window").agg(F.min(id_col).alias("first_id"), F.max(id_col).alias("last_id")))
+    first_window = _first_places(earliest.select("window", F.xxhash64("first_id")), filter_bits)
+    single = singles(first_window).join(earliest.where("first_id < last_id"), "window").where(F.col(id_col) > F.col("first_id"))
+    repeated = whole.unionAll(single.select(id_col, "start", F.lit(1).cast("long").alias("n")))
     span_id, spans = fresh(docs, "span_id"), fresh(docs, "repeat_spans")
     by_doc = materialize(repeated.groupBy(F.col(id_col).alias(span_id)).agg(F.collect_list(F.struct("start", "n")).alias(spans)))
-    losers = repeated_hashes(by_doc.select(F.xxhash64(span_id)), lambda batch: iter([np.repeat(batch.column(0).to_numpy().view(np.uint64), 2)]), filter_bits)
+    losers = repeated_hashes(by_doc.select(F.xxhash64(span_id)), twice, filter_bits)
 
     @F.arrow_udf("boolean")
     def may_lose(keys: pa.Array) -> pa.Array:
-        return pa.array(is_repeated(losers.value, keys.to_numpy().view(np.uint64)))
+        return pa.array(is_repeated(losers.value, _unsigned(keys)))
 
     @F.arrow_udf("text string, n_words long, n_removed long")
-    def remove(texts: pa.Array, spans: pa.Array) -> pa.Array:
+    def remove(texts: pa.Array, keys: pa.Array, spans: pa.Array) -> pa.Array:
+        """``keys`` is null for rows without an id; ``spans`` holds what the joins found."""
         texts, spans = texts_of(texts), spans.to_pylist()
+        has_id, keys = keys.is_valid().to_numpy(zero_copy_only=False), _unsigned(keys.fill_null(0))
         kept, n_words, n_removed = [], [], []
-        for a, b in chunks(texts):
-            h, bounds = hash_words(texts[a:b])
-            windows, at = doc_grams(h, bounds, min_words)
-            for i in range(b - a):
-                n = int(bounds[i + 1] - bounds[i])
-                own = windows[at[i] : at[i + 1]]
-                change = np.zeros(n + 1, np.int64)
-                again = np.ones(len(own), bool)
-                again[np.unique(own, return_index=True)[1]] = False
-                change[np.flatnonzero(again)] += 1
-                change[np.flatnonzero(again) + min_words] -= 1
+        for a, bounds, windows, at, places in anchored(texts):
+            places = [x[has_id[places[0] + a]] for x in places]
+            doc, cuts, sizes, _, stretch = places
+            own = keys[doc + a]
+            later = np.zeros(len(windows), bool)
+            sure = ~_may_be_first(first_stretch.value, stretch, own)
+            later[_ranges(cuts[sure], sizes[sure])] = True
+            doc, take = open_windows(windows, places, own)
+            later[take[is_repeated(again.value, windows[take]) & ~_may_be_first(first_window.value, windows[take], keys[doc + a])]] = True
+            for i in range(len(bounds) - 1):
+                inside = np.ones(at[i + 1] - at[i], bool)
+                inside[np.unique(windows[at[i] : at[i + 1]], return_index=True)[1]] = False
+                inside |= later[at[i] : at[i + 1]]
                 for s in spans[a + i] or ():
-                    change[s["start"]] += 1
-                    change[s["start"] + s["n"] + min_words - 1] -= 1
+                    inside[s["start"] : s["start"] + s["n"]] = True
+                change = np.zeros(int(bounds[i + 1] - bounds[i]) + 1, np.int64)
+                change[np.flatnonzero(inside)] += 1
+                change[np.flatnonzero(inside) + min_words] -= 1
                 gone = np.cumsum(change[:-1]) > 0
-                n_words.append(n)
+                n_words.append(len(gone))
                 n_removed.append(int(gone.sum()))
                 kept.append(b" ".join([w for w, g in zip(texts[a + i].split(), gone.tolist()) if not g]) if n_removed[-1] else None)
         return pa.StructArray.from_arrays(
@@ -155,10 +210,10 @@ def dedup_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         )
 
     done = fresh(docs, "passage_dedup")
-    # Only texts that may lose words to another document are shuffled to meet their spans.
+    # Only texts with places that the joins decided are shuffled to meet them.
     some = may_lose(F.xxhash64(id_col))
     joined = docs.where(some).join(by_doc.hint("shuffle_hash"), F.col(id_col) == F.col(span_id), "left")
     others = docs.where(~some).select("*", F.lit(None).cast(by_doc.schema[span_id].dataType).alias(span_id), F.lit(None).cast(by_doc.schema[spans].dataType).alias(spans))
-    out = joined.unionAll(others).withColumn(done, remove(text_col, spans))
+    out = joined.unionAll(others).withColumn(done, remove(text_col, F.when(F.col(id_col).isNotNull(), F.xxhash64(id_col)), spans))
     out = with_text(out, text_col, F.coalesce(F.col(done).text, F.col(text_col)))
     return out.withColumn(done, F.struct(F.col(done).n_words.alias("n_words"), F.col(done).n_removed.alias("n_removed"))).drop(span_id, spans)
