@@ -115,14 +115,15 @@ def score_quality(docs: DataFrame, text_col: str = "text", sample: int = SAMPLE)
         return pa.array([votes(t) for t in texts_of(column)], pa.list_(pa.int32()))
 
     voted = docs.select(text_col, vote(text_col).alias("votes"))
-    patterns = voted.groupBy("votes").count().collect()
+    # Equal texts get equal votes, so the patterns' distinct texts add up to those of the corpus.
+    patterns = voted.groupBy("votes").agg(F.count("*").alias("count"), F.approx_count_distinct(text_col).alias("texts")).collect()
     counts = np.array([p["count"] for p in patterns], float)
     weights = np.zeros(BUCKETS + 1)
     if patterns:
         table = np.array([p["votes"] for p in patterns])
         good = dict(zip(map(tuple, table.tolist()), weigh(table, counts).tolist()))
         share = F.pmod(F.xxhash64(text_col), F.lit(1 << 20)) / (1 << 20)
-        rows = docs.where((share < sample / counts.sum()) & F.col(text_col).isNotNull()).select(text_col).distinct().toArrow()
+        rows = docs.where((share < sample / max(sum(p["texts"] for p in patterns), 1)) & F.col(text_col).isNotNull()).select(text_col).distinct().toArrow()
         texts = sorted(texts_of(rows[0]))
         weights = train(texts, np.array([good.get(tuple(votes(t)), 0.5) for t in texts]))
     shared = docs.sparkSession.sparkContext.broadcast(weights)

@@ -200,6 +200,14 @@ def test_copies_train_the_quality_scorer_once(spark, monkeypatch):
     assert seen == [b"a copied text", b"another text"]
 
 
+def test_many_copies_leave_the_quality_scorer_enough_texts(spark):
+    rng = random.Random(12)
+    good, junk = [" ".join(_words(rng, 90)) + "." for _ in range(3)], [" ".join(w + "$$$" for w in _words(rng, 90)) for _ in range(2)]
+    docs = spark.createDataFrame([(t, t in good) for t in good + junk for _ in range(400)], "text string, good boolean")
+    scored, score = score_quality(docs, sample=20)
+    assert all((r.p >= 0.5) == r.good and r.p != 0.5 for r in scored.select("good", score.alias("p")).distinct().collect())
+
+
 def test_fingerprints_follow_shared_text(spark):
     words = _words(random.Random(3), 900)
     rows = [(" ".join(words[:600]), " ".join(words[:600])), (" ".join(words[:600]), " ".join(words[300:])), (" ".join(words[:400]), " ".join(words[500:])), (None, ""), ("a", "a")]
