@@ -183,7 +183,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     leaders = materialize(by_token.groupBy("token").agg(F.max("typical").getField("class").alias("leader"), F.count("*").alias("rows")).where("rows > 1").drop("rows"))
     led = by_token.select("class", "token").join(leaders, "token").where("class != leader").groupBy("class", "leader").count()
     led = led.groupBy("class").agg(F.max_by("leader", F.struct("count", "leader")).alias("leader"))
-    sets = classes.select("class", "tokens")
+    # Only sets of classes that may have a partner are moved from here on.
+    sets = materialize(classes.select("class", "tokens").join(rarest.select("class"), "class", "left_semi"))
     close = led.join(sets, "class").join(sets.toDF("leader", "leader_tokens"), "leader").where(similar(percent)("tokens", "leader_tokens"))
     close = materialize(close.select(F.col("class").alias("a"), F.col("leader").alias("b")))
 
