@@ -78,3 +78,9 @@ def test_team_games_sums_and_opponent_totals(spark):
     totals = [tuple(r) for r in teams.game_totals(teams.team_games(players)).collect()]
     assert len(totals) == 1 and totals[0][:3] == (gid, "Home Club", "Away Club")
     assert totals[0][-2:] == (25, 5)
+
+
+def test_player_lines_are_shuffled_once_by_game(spark):
+    df = spark.createDataFrame([line(1, "11/1/2024_A_B", "A", "B", "Ann")], SCHEMA)
+    plan = archive.archive_player_games(df)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == plan.count("Exchange hashpartitioning(gk_day") == 1
