@@ -76,6 +76,23 @@ def similar(percent: int):
     return reaches
 
 
+def similar_by_shared(percent: int):
+    """A function of two shingle sets: is their Jaccard similarity at least ``percent`` / 100?
+
+    Each set is given by its size and its shingles that other sets hold too; no others can be in an intersection.
+    """
+
+    @F.arrow_udf("boolean")
+    def reaches(n: pa.Array, a: pa.Array, m: pa.Array, b: pa.Array) -> pa.Array:
+        out = []
+        for size, x, other, y in zip(n.to_pylist(), a, m.to_pylist(), b):
+            both = len(np.intersect1d(x.values.to_numpy(), y.values.to_numpy(), assume_unique=True))
+            out.append(100 * both >= percent * (size + other - both))
+        return pa.array(out, pa.bool_())
+
+    return reaches
+
+
 def forest(links: np.ndarray) -> list[tuple[int, int]]:
     """Links that are enough to reach every linked row and column of the matrix: at most one for each."""
     n, free_rows, free_cols, out = len(links), links.any(1), links.any(0), []
@@ -176,16 +193,17 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     rare = F.expr(f"cast(n - ceil(n * {percent} / 100.0) + 1 - (n - size(ranked)) as int)")
     # A class without changes of its own is typical: all of its shingles are common.
     typical = F.struct((F.size("ranked") / F.col("n")).alias("shared"), F.col("ranked")[0].held.alias("held"), "class")
-    rarest = materialize(ranked.withColumn("rare", rare).where("rare > 0").select("class", "n", F.size("ranked").alias("known"), typical.alias("typical"), F.slice("ranked.token", F.lit(1), F.col("rare")).alias("rare")))
+    ranked = materialize(ranked.withColumn("rare", rare).where("rare > 0"))
+    rarest = materialize(ranked.select("class", "n", F.size("ranked").alias("known"), typical.alias("typical"), F.slice("ranked.token", F.lit(1), F.col("rare")).alias("rare")))
+    # Only sets of classes that may have a partner are moved from here on, and of these only shingles that others hold.
+    sets = ranked.select("class", "n", F.col("ranked.token").alias("tokens"))
     by_token = rarest.select("class", "n", "typical", F.explode("rare").alias("token"))
 
     # Every class is held against one leader, the most typical class that shares its rarest shingles. That settles copies.
     leaders = materialize(by_token.groupBy("token").agg(F.max("typical").getField("class").alias("leader"), F.count("*").alias("rows")).where("rows > 1").drop("rows"))
     led = by_token.select("class", "token").join(leaders, "token").where("class != leader").groupBy("class", "leader").count()
     led = led.groupBy("class").agg(F.max_by("leader", F.struct("count", "leader")).alias("leader"))
-    # Only sets of classes that may have a partner are moved from here on.
-    sets = materialize(classes.select("class", "tokens").join(rarest.select("class"), "class", "left_semi"))
-    close = led.join(sets, "class").join(sets.toDF("leader", "leader_tokens"), "leader").where(similar(percent)("tokens", "leader_tokens"))
+    close = led.join(sets, "class").join(sets.toDF("leader", "leader_n", "leader_tokens"), "leader").where(similar_by_shared(percent)("n", "tokens", "leader_n", "leader_tokens"))
     close = materialize(close.select(F.col("class").alias("a"), F.col("leader").alias("b")))
 
     # What is linked by now is one group. Small groups ask larger ones that hold one of their rarest shingles.
@@ -212,16 +230,16 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     def open_group(cell: pa.Table) -> pa.Table:
         keys = cell["class"].to_pylist()
-        tokens = [np.frombuffer(x, np.uint64) for x in cell["tokens"].to_pylist()]
+        tokens = [x.values.to_numpy() for x in cell["tokens"].combine_chunks()]
+        many = cell["n"].to_numpy()
         asking = np.array(cell["asks"].to_pylist(), bool)
         left, right = np.flatnonzero(~asking).tolist(), np.flatnonzero(asking).tolist()
         pairs = []
         if left and right:
             union = np.unique(np.concatenate([tokens[i] for i in left]))
-            right = [i for i in right if 100 * len(np.intersect1d(tokens[i], union, assume_unique=True)) >= percent * len(tokens[i])]
+            right = [i for i in right if 100 * len(np.intersect1d(tokens[i], union, assume_unique=True)) >= percent * many[i]]
         if left and right:
             both = overlaps([tokens[i] for i in left], [tokens[i] for i in right])
-            many = np.array([len(t) for t in tokens])
             links = 100 * both >= percent * (many[left][:, None] + many[right][None, :] - both)
             pairs = [(keys[left[i]], keys[right[j]]) for i, j in forest(links)]
         return pa.table({"a": pa.array([p[0] for p in pairs], pa.binary()), "b": pa.array([p[1] for p in pairs], pa.binary())})

@@ -14,7 +14,7 @@ from matchform.llm import licenses, quality, toxicity
 from matchform.llm.byte_bpe import encode, load_ranks
 from matchform.llm.decontamination import FMIndex, decontaminate
 from matchform.llm.fingerprints import anchors, fingerprint, likeness
-from matchform.llm.jaccard_join import near_duplicates
+from matchform.llm.jaccard_join import near_duplicates, similar_by_shared
 from matchform.llm.licenses import scan_licenses
 from matchform.llm.line_dedup import dedup_lines
 from matchform.llm.quality import score_quality
@@ -108,6 +108,13 @@ def test_near_duplicate_groups_equal_brute_force(docs, texts, words, percent):
     assert {i: (len(sets[i]), find(i)) for i in texts} == {i: (got[i].n_shingles, got[i].component_id) for i in texts}
 
 
+def test_similarity_needs_only_the_shingles_that_others_hold(spark):
+    # Eight shingles in common; those that a set holds alone count in its size and are not listed.
+    rows = [(9, list(range(8)), 9, list(range(8))), (10, list(range(8)), 8, list(range(8))), (9, list(range(8)), 10, list(range(8)))]
+    sets = spark.createDataFrame(rows, "n long, a array<long>, m long, b array<long>")
+    assert [r[0] for r in sets.select(similar_by_shared(80)("n", "a", "m", "b")).collect()] == [True, True, False]
+
+
 def test_near_duplicates_keep_rows_without_an_id_and_texts_that_share_one(spark):
     rng = random.Random(6)
     a, b, c, d = (" ".join(_words(rng, 60)) for _ in range(4))
