@@ -5,7 +5,8 @@ from __future__ import annotations
 import datetime as dt
 
 from matchform.config import STATS
-from matchform.operators import archive, teams
+from matchform.operators import archive, crawl, teams
+from matchform.operators.partitions import parts_for
 
 SCHEMA = ("seq bigint, game_id string, game_date string, team string, opponent string, name string, "
           "started boolean, outcome string, team_score string, opp_score string, minutes string, "
@@ -84,3 +85,24 @@ def test_player_lines_are_shuffled_once_by_game(spark):
     df = spark.createDataFrame([line(1, "11/1/2024_A_B", "A", "B", "Ann")], SCHEMA)
     plan = archive.archive_player_games(df)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange hashpartitioning") == plan.count("Exchange hashpartitioning(gk_day") == 1
+
+
+def test_player_rows_are_shuffled_into_parts_that_follow_their_number(spark):
+    cores = spark.sparkContext.defaultParallelism
+    assert [parts_for(spark, n) for n in (0, 9_000, 100 * cores * 1_000)] == [1, 1, cores]
+    assert [parts_for(spark, n) for n in (40_000_000, 150_000_000, 600_000_000)] == [160, 200, 600]
+    gid = "11/1/2024_Home Club_Away Club"
+    df = spark.createDataFrame([line(i, gid, "Home Club", "Away Club", f"Player {i}") for i in range(3)], SCHEMA)
+    archived = archive.archive_player_games(df, partitions=13)
+    assert archived.rdd.getNumPartitions() == 13 and archived.count() == 3
+    assert crawl.combine_player_games(archived, archived.limit(0), 7).rdd.getNumPartitions() == 7
+
+
+def test_archived_seasons_are_those_of_players(spark):
+    gid = "11/1/2024_Home Club_Away Club"
+    players, header = line(1, gid, "Home Club", "Away Club", "Ann Able"), list(line(2, gid, "Home Club", "Away Club", "Reserves"))
+    header[2] = "11/1/2019"
+    undated = list(line(3, gid, "Home Club", "Away Club", "Cy Cole"))
+    undated[2] = "2/30/2024"
+    df = spark.createDataFrame([players, tuple(header), tuple(undated)], SCHEMA)
+    assert {r.season for r in archive.archived_seasons(df).collect()} == {2024, None}
