@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from matchform.config import BASE_SIDE_FEATURES, STATS
 from matchform.functions.ratios import ratio_columns
+from matchform.operators.known import known_archive
 from matchform.plans import jobs
 from matchform.plans.chain import Chain
 
@@ -36,3 +37,9 @@ def test_form_equals_a_run_on_the_rows_known_by_then(spark, data_root, tables):
             got = (r.games_known, *[r[c] for c in BASE_SIDE_FEATURES])
             assert got == pytest.approx(expected.get((r.season, r.team), (0, *[None] * 9)), abs=1e-9), (day, r.team)
             assert r.games_before == sum(o.game_date is not None and o.game_date < day and (o.season, o.team) == (r.season, r.team) for o in rows)
+
+
+def test_archived_lines_are_shuffled_once_for_all_states(spark, data_root, capsys):
+    lines = Chain(spark, os.path.join(data_root, "sf0.001")).inputs.player_lines
+    known_archive(lines, 3).explain()
+    assert capsys.readouterr().out.count("Exchange hashpartitioning") == 1
