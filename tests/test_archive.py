@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from matchform.config import STATS
 from matchform.operators import archive, crawl, teams
 from matchform.operators.partitions import parts_for
@@ -81,6 +83,31 @@ def test_team_games_sums_and_opponent_totals(spark):
     assert totals[0][-2:] == (25, 5)
 
 
+def test_clubs_summed_in_place_equal_those_of_combined_players(spark):
+    both, alone = "11/1/2024_Home Club_Away Club", "11/2/2024_Home Club_Away Club"
+    rows = [
+        line(1, both, "Home Club", "Away Club", "Ann", pts="7"), line(2, both, "Home Club", "Away Club", "Bea", pts="8"),
+        line(3, both, "Away Club", "Home Club", "Cy", pts="3"),
+        line(4, alone, "Home Club", "Away Club", "Ann", pts="1"), line(5, alone, "Home Club", "Away Club", "Bea", pts="2"),
+    ]
+    rows = [r if r[1] == both else (*r[:2], "11/2/2024", *r[3:]) for r in rows]
+    undated = [list(line(i, both, "Home Club", "Away Club", name, pts="20")) for i, name in ((6, "Ann"), (7, "Dee"))]
+    for r in undated:
+        r[2] = None
+    df = spark.createDataFrame([*rows, *map(tuple, undated)], SCHEMA)
+    players = archive.archive_player_games(df)
+    crawled = players.filter(F.col("game_id") == both).filter("name = 'Ann'").limit(1).withColumn("pts", F.lit(50))
+    expected = teams.team_games(crawl.combine_player_games(players, crawled))
+
+    lines = archive.archive_player_games(df, True, 5, teams.SUMMED_COLUMNS)
+    summed = teams.summed_in_place(lines, archive.GAME_KEY, archive.games_among(df, crawled))
+    got = teams.team_games(crawl.combine_player_games(summed, crawled.select(summed.columns)))
+    assert sorted(map(str, got.collect())) == sorted(map(str, expected.collect()))
+    assert {(r.game_id, r.team): r.pts for r in got.collect()} == {(both, "Home Club"): 78, (both, "Away Club"): 3, (alone, "Home Club"): 3}
+    # Both players of the game that no other source has arrive as one row.
+    assert summed.filter(F.col("game_id") == alone).count() == 1
+
+
 def test_player_lines_are_shuffled_once_by_game(spark):
     df = spark.createDataFrame([line(1, "11/1/2024_A_B", "A", "B", "Ann")], SCHEMA)
     plan = archive.archive_player_games(df)._jdf.queryExecution().executedPlan().toString()
