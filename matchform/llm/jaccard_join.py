@@ -2,8 +2,8 @@
 
 Exact, in four steps:
 
-1. Documents with too many shingles that no other document holds cannot have a partner. A filter of repeated
-   shingles drops them; identical shingle sets become one class.
+1. Every document shows the smallest of its shingles. Those that share too few of them with others cannot have a
+   partner and are left where they are; identical shingle sets become one class.
 2. Every class is held against the most typical one among those that share its rarest shingles. Classes linked in this
    way form one group. The token-group matrix holds, for each group, its members' rarest shingles; a class asks only
    larger groups that share one of its own rarest.
@@ -14,15 +14,18 @@ Exact, in four steps:
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+
 import numpy as np
 import pyarrow as pa
 import xxhash
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchform.llm.frames import schema_with
 from matchform.llm.repeats import FILTER_BITS, is_repeated, repeated_hashes
-from matchform.llm.words import chunks, doc_grams, hash_grams, hash_words, texts_of
+from matchform.llm.words import chunks, doc_grams, hash_grams, hash_words, mix, texts_of
 from matchform.session import materialize
 
 #: Classes of a group that meet in one task. Larger groups are opened in several blocks.
@@ -62,6 +65,72 @@ def overlaps(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
     return total.astype(np.int64)
 
 
+def small(batches: Iterable[pa.RecordBatch], rows: int = 1000) -> Iterator[pa.RecordBatch]:
+    """The batches in parts of few rows, so that a task holds the shingles of few texts at a time."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, rows):
+            yield batch.slice(start, rows)
+
+
+def needed(n: int, percent: int) -> tuple[int, int]:
+    """How many of its smallest shingles a set of ``n`` shows, and how many of these every partner shows too.
+
+    Partners have at least t = ceil(n * percent / 100) shingles in common. The first m of these are among the n - t + m
+    smallest of either set, for any m up to t; m grows with the set, so that a few common phrases make no partner.
+    """
+    t = -(-n * percent // 100)
+    return n - t + 1 + n // 25, min(1 + t // 25, 255)
+
+
+def signature(shingles: np.ndarray, percent: int) -> int:
+    """A number for the set: 56 bits of its hash, and the count of shown shingles that it needs to share."""
+    return xxhash.xxh3_64_intdigest(shingles.tobytes()) & ~255 | needed(len(shingles), percent)[1]
+
+
+def may_have_partner(texts: DataFrame, words: int, percent: int, filter_bits: int = FILTER_BITS) -> Broadcast:
+    """A filter, for ``is_repeated``, of the mixed signatures of all sets that may have a partner among different sets.
+
+    Every set shows its smallest shingles. They are moved as packed numbers and compared slice by slice, so the work and
+    the room it takes grow with the texts alone, and the filter only with the sets that are found.
+    """
+
+    def show(batches):
+        for batch in batches:
+            shown, signs, counts = [np.zeros(0, np.uint64)], [], []
+            for s in shingle_sets(texts_of(batch.column(0)), words):
+                if len(s):
+                    shown.append(s[: needed(len(s), percent)[0]])
+                    signs.append(signature(s, percent))
+                    counts.append(len(shown[-1]))
+            # The smallest shingles of long texts have low values; mixing deals them evenly to slices.
+            h = mix(np.concatenate(shown))
+            order = np.argsort(h)
+            h, owner = h[order], np.repeat(np.array(signs, np.uint64), counts)[order]
+            part = (h >> np.uint64(52)).astype(np.int32)
+            cuts = np.flatnonzero(np.diff(part, prepend=-1))
+            ends = [*cuts[1:], len(part)]
+            low = (h >> np.uint64(20)).astype("<u4")
+            yield pa.record_batch([pa.array(part[cuts], pa.int32()), *(pa.array([x[a:b].tobytes() for a, b in zip(cuts, ends)], pa.binary()) for x in (low, owner))], names=["slice", "shown", "signs"])
+
+    def compare(rows: pa.Table) -> pa.Table:
+        shown, signs = (np.frombuffer(b"".join(rows[c].to_pylist()), t) for c, t in (("shown", "<u4"), ("signs", np.uint64)))
+        order = np.lexsort((signs, shown))
+        shown, signs = shown[order], signs[order]
+        new = np.diff(shown, prepend=np.int64(-1)) != 0
+        # Copies of one set count once.
+        once = new | (np.diff(signs, prepend=np.uint64(0)) != 0)
+        shown, signs = shown[once], signs[once]
+        same = shown[1:] == shown[:-1]
+        found, counts = np.unique(signs[np.append(same, False) | np.insert(same, 0, False)], return_counts=True)
+        return pa.table({"sign": pa.array(found.view(np.int64)), "shared": pa.array(counts, pa.int64())})
+
+    def twice(batch: pa.RecordBatch):
+        yield np.repeat(mix(batch.column(0).to_numpy().view(np.uint64)), 2)
+
+    shared = texts.mapInArrow(show, "slice int, shown binary, signs binary").groupBy("slice").applyInArrow(compare, "sign long, shared long")
+    return repeated_hashes(shared.groupBy("sign").agg(F.sum("shared").alias("shared")).where("shared >= sign & 255").select("sign"), twice, filter_bits)
+
+
 def similar(percent: int):
     """A function of two columns of shingle sets: is their Jaccard similarity at least ``percent`` / 100?"""
 
@@ -157,46 +226,49 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     rows are identical documents. A row without an id gets its group's id, or null, and is never a group's id itself.
     """
     narrow = docs.select(id_col, text_col)
-
-    def hashes(batch):
-        found = [np.zeros(0, np.uint64)]
-        for s in shingle_sets(texts_of(batch.column(1)), words):
-            found.append(s[s & np.uint64(3) == 0])
-        yield np.concatenate(found)
-
-    table = repeated_hashes(narrow, hashes, filter_bits)
+    near = may_have_partner(narrow.select(text_col), words, percent, filter_bits)
 
     def signatures(batches):
-        for batch in batches:
-            sizes, keys, sets = [], [], []
-            for s in shingle_sets(texts_of(batch.column(1)), words):
-                known = s[s & np.uint64(3) == 0]
-                alone = len(known) - int(is_repeated(table.value, known).sum())
-                sizes.append(len(s))
-                keys.append(xxhash.xxh3_128_digest(s.tobytes()) if len(s) else None)
-                sets.append(s.tobytes() if len(s) and 100 * (len(s) - alone) >= percent * len(s) else None)
-            yield pa.record_batch([batch.column(0), pa.array(sizes, pa.int64()), pa.array(keys, pa.binary()), pa.array(sets, pa.binary())], names=[id_col, "n_shingles", "class", "tokens"])
+        for batch in small(batches):
+            found = list(shingle_sets(texts_of(batch.column(1)), words))
+            keys = [xxhash.xxh3_128_digest(s.tobytes()) if len(s) else None for s in found]
+            met = is_repeated(near.value, mix(np.array([signature(s, percent) for s in found], np.uint64)))
+            sets = [s.tobytes() if len(s) and m else None for s, m in zip(found, met)]
+            yield pa.record_batch([batch.column(0), pa.array([len(s) for s in found], pa.int64()), pa.array(keys, pa.binary()), pa.array(sets, pa.binary())], names=[id_col, "n_shingles", "class", "tokens"])
 
     signed = materialize(narrow.mapInArrow(signatures, schema_with(docs, id_col, "n_shingles long, class binary, tokens binary")))
-    classes = materialize(signed.where("tokens is not null").groupBy("class").agg(F.min(id_col).alias("first_id"), F.first("tokens").alias("tokens")))
-
-    def explode(batches):
-        for batch in batches:
-            for key, raw in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                tokens = np.frombuffer(raw, np.int64)
-                yield pa.record_batch([pa.array([key] * len(tokens), pa.binary()), pa.array(np.full(len(tokens), len(tokens))), pa.array(tokens)], names=["class", "n", "token"])
-
-    tokens = classes.select("class", "tokens").mapInArrow(explode, "class binary, n long, token long")
-    shared = tokens.join(tokens.groupBy("token").agg(F.count("*").alias("held")).where("held > 1"), "token")
-    ranked = shared.groupBy("class", "n").agg(F.sort_array(F.collect_list(F.struct("held", "token"))).alias("ranked"))
-    # Of n shingles, any partner shares at least ceil(n * percent / 100); so it shares one of the n - that + 1 rarest.
-    rare = F.expr(f"cast(n - ceil(n * {percent} / 100.0) + 1 - (n - size(ranked)) as int)")
+    classes = materialize(signed.where("tokens is not null").groupBy("class").agg(F.first("tokens").alias("tokens")))
+
+    def all_tokens(batch):
+        yield np.frombuffer(b"".join(batch.column(0).to_pylist()), np.uint64)
+
+    # Which shingles do several classes hold, and which are so common that even a few of the classes repeat them? The
+    # latter only sets the order of shingles, on which speed depends but no result.
+    held = repeated_hashes(classes.select("tokens"), all_tokens, filter_bits)
+    common = [repeated_hashes(classes.where(F.pmod(F.xxhash64("class"), F.lit(n)) == 0).select("tokens"), all_tokens, min(filter_bits, 26)) for n in (16, 256)]
+
+    def rank(batches):
+        for batch in small(batches):
+            sizes, levels, ranked, rare = [], [], [], []
+            for raw in batch.column(1).to_pylist():
+                tokens = np.frombuffer(raw, np.uint64)
+                n, known = len(tokens), tokens[is_repeated(held.value, tokens)]
+                level = sum(is_repeated(c.value, known).astype(np.int8) for c in common)
+                known = known[np.argsort(level, kind="stable")].view(np.int64)
+                # Any partner shares at least ceil(n * percent / 100) shingles; so it shares one of the n - that + 1 rarest.
+                first = max(0, len(known) + 1 - -(-n * percent // 100))
+                sizes.append(n)
+                levels.append(int(level.min(initial=3)))
+                ranked.append(known)
+                rare.append(known[:first])
+            yield pa.record_batch([batch.column(0), pa.array(sizes, pa.int64()), pa.array(levels, pa.int32()), pa.array(ranked, pa.list_(pa.int64())), pa.array(rare, pa.list_(pa.int64()))], names=["class", "n", "level", "tokens", "rare"])
+
+    ranked = classes.select("class", "tokens").mapInArrow(rank, "class binary, n long, level int, tokens array<long>, rare array<long>").where("size(rare) > 0")
     # A class without changes of its own is typical: all of its shingles are common.
-    typical = F.struct((F.size("ranked") / F.col("n")).alias("shared"), F.col("ranked")[0].held.alias("held"), "class")
-    ranked = materialize(ranked.withColumn("rare", rare).where("rare > 0"))
-    rarest = materialize(ranked.select("class", "n", F.size("ranked").alias("known"), typical.alias("typical"), F.slice("ranked.token", F.lit(1), F.col("rare")).alias("rare")))
-    # Only sets of classes that may have a partner are moved from here on, and of these only shingles that others hold.
-    sets = ranked.select("class", "n", F.col("ranked.token").alias("tokens"))
+    typical = F.struct((F.size("tokens") / F.col("n")).alias("shared"), "level", "class")
+    rarest = materialize(ranked.select("class", "n", F.size("tokens").alias("known"), typical.alias("typical"), "rare"))
+    # Sets are moved only where two are compared, and without shingles that no other class holds.
+    sets = ranked.select("class", "n", "tokens")
     by_token = rarest.select("class", "n", "typical", F.explode("rare").alias("token"))
 
     # Every class is held against one leader, the most typical class that shares its rarest shingles. That settles copies.
@@ -246,7 +318,9 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     links = close.unionAll(met.join(sets, "class").groupBy("group", "askers", "members").applyInArrow(open_group, "a binary, b binary"))
     nodes = components(links)
-    joined = classes.select("class", "first_id").join(nodes, F.col("class") == F.col("node"), "left").withColumn("root", F.coalesce("root", "class"))
-    smallest = joined.groupBy("root").agg(F.min("first_id").alias("component"))
-    found = joined.join(smallest, "root").select("class", "component")
-    return signed.join(found, "class", "left").select(id_col, "n_shingles", F.coalesce("component", id_col).alias("component_id"))
+    # Copies of one text are one class, with or without a partner.
+    firsts = signed.where("class is not null").groupBy("class").agg(F.min(id_col).alias("first_id"))
+    linked = firsts.join(nodes, F.col("class") == F.col("node"))
+    smallest = linked.groupBy("root").agg(F.min("first_id").alias("component"))
+    found = firsts.join(linked.join(smallest, "root").select("class", "component"), "class", "left").select("class", F.coalesce("component", "first_id").alias("component"))
+    return signed.select(id_col, "n_shingles", "class").join(found, "class", "left").select(id_col, "n_shingles", F.coalesce("component", id_col).alias("component_id"))

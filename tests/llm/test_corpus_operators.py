@@ -14,13 +14,14 @@ from matchform.llm import licenses, quality, toxicity
 from matchform.llm.byte_bpe import encode, load_ranks
 from matchform.llm.decontamination import FMIndex, decontaminate
 from matchform.llm.fingerprints import anchors, fingerprint, likeness
-from matchform.llm.jaccard_join import near_duplicates, similar_by_shared
+from matchform.llm.jaccard_join import may_have_partner, near_duplicates, shingle_sets, signature, similar_by_shared
 from matchform.llm.licenses import scan_licenses
 from matchform.llm.line_dedup import dedup_lines
 from matchform.llm.quality import score_quality
 from matchform.llm.repeats import is_repeated, repeated_hashes
 from matchform.llm.secrets import candidates, scan_secrets, train
 from matchform.llm.substring_dedup import dedup_passages
+from matchform.llm.words import mix
 
 BITS = 20
 
@@ -115,6 +116,15 @@ def test_similarity_needs_only_the_shingles_that_others_hold(spark):
     assert [r[0] for r in sets.select(similar_by_shared(80)("n", "a", "m", "b")).collect()] == [True, True, False]
 
 
+def test_only_sets_with_a_possible_partner_are_moved(spark):
+    # Made-up words. A filter of this size is too small for all shingles of the texts, but not for the sets it is to hold.
+    texts = [" ".join(f"w{i}x{j}" for j in range(200)) for i in range(400)]
+    texts += [texts[0], texts[1] + " changed"]
+    table = may_have_partner(spark.createDataFrame([(t,) for t in texts], "text string"), 4, 85, 16).value
+    signs = np.array([signature(s, 85) for s in shingle_sets([t.encode() for t in texts], 4)], np.uint64)
+    assert np.flatnonzero(is_repeated(table, mix(signs))).tolist() == [1, 401]
+
+
 def test_near_duplicates_keep_rows_without_an_id_and_texts_that_share_one(spark):
     rng = random.Random(6)
     a, b, c, d = (" ".join(_words(rng, 60)) for _ in range(4))
