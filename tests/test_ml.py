@@ -166,6 +166,22 @@ def test_linear_models_stay_near_majority_share_on_noise(spark, make):
     assert abs(mean - majority) <= 0.05
 
 
+def test_kernel_features_are_made_after_rows_are_moved(planted):
+    from matchform.ml import kernels
+
+    df, _, _ = planted
+    mapped = kernels.nystroem_map(models.spread(df), "rbf")
+    _, data = models.held_out_predictions(mapped, models.linear_svm(1.0), dealt=True)
+    data.unpersist()
+    plan = data._jdf.queryExecution().analyzed().toString()
+    assert plan.index("mapped(") < plan.index("Repartition")
+    assert np.mean([r.accuracy for r in models.cv_accuracy(mapped, models.linear_svm(1.0), dealt=True).collect()]) > 0.9
+
+
+def test_wide_rows_are_fitted_fold_by_fold():
+    assert [models.fits_at_once(n, 200, 6) for n in (1000, 1_300_000, 10_000_000)] == [6, 2, 1]
+
+
 def test_trees_learn_a_planted_label(planted):
     df, _, _ = planted
     tree = [r.accuracy for r in models.cv_accuracy(df, models.tree("gini", 2, 5, 4, 2)).collect()]
