@@ -125,6 +125,28 @@ def test_knn_zero_distance_neighbours_take_all_weight(spark):
     assert uniform["q"] == 0.0
 
 
+@pytest.mark.parametrize("metric", ["euclidean", "manhattan"])
+def test_only_close_training_rows_are_measured_in_full(monkeypatch, metric):
+    rng = np.random.default_rng(5)
+    # Far from zero, and with many ties, so that rounding matters.
+    points = 1000 + rng.integers(0, 40, (4, 20_000)) / 16
+    folds, labels = rng.integers(0, 3, 20_000).astype(float), rng.integers(0, 2, 20_000).astype(float)
+    measured, full = [], neighbors.distances
+
+    def counted(x, points, metric):
+        measured.append(points.shape[1] if points.dtype == np.float64 else 0)
+        return full(x, points, metric)
+
+    monkeypatch.setattr(neighbors, "distances", counted)
+    found = neighbors.nearest(points[:, :30].T, folds[:30], (folds, labels, points), 15, metric)
+    assert sum(measured) < 30 * 2000
+    for i in range(30):
+        gaps = np.abs(points - points[:, i, None])
+        dist = gaps.sum(axis=0) if metric == "manhattan" else np.sqrt((gaps * gaps).sum(axis=0))
+        near = np.argsort(np.where(folds == folds[i], np.inf, dist), kind="stable")[:15]
+        assert (found[0][i] == labels[near]).all() and (found[1][i] == dist[near]).all()
+
+
 def test_knn_keeps_rows_with_few_or_no_neighbours(spark):
     schema = "game_id string, fold int, row_key string, features array<double>, label double"
     rows = [("a", 0, "a#1", [0.0], 1.0), ("b", 1, "b#1", [1.0], 1.0), ("c", 1, "c#1", [2.0], 0.0)]
