@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import gzip
 import math
 
 from matchform.plans import jobs
@@ -29,3 +30,13 @@ def test_stages_by_csv_give_the_model_table(spark, data_root, tmp_path):
         got = jobs.csv_stage_chain(spark, folder, str(tmp_path))
         assert got.schema.simpleString() == expected.schema.simpleString()
         assert sorted(map(repr, got.collect())) == sorted(map(repr, expected.collect()))
+
+
+def test_csv_files_are_headed_and_small(spark, tmp_path):
+    df = spark.range(2000).selectExpr("id", "concat('Player ', id % 50) as name", "cast(2020 as int) as season")
+    write_partitioned(df.coalesce(1), f"{tmp_path}/t", fmt="csv")
+    files = list((tmp_path / "t" / "season=2020").glob("part-*"))
+    with gzip.open(files[0], "rt") as lines:
+        text = lines.read()
+    assert len(files) == 1 and text.splitlines()[0].replace('"', "") == "id,name"
+    assert files[0].stat().st_size < len(text) / 3
