@@ -66,24 +66,22 @@ def absent_players(player_games: DataFrame) -> DataFrame:
     )
 
 
-def score_reconciliation(team_games: DataFrame, player_games: DataFrame, recorded: DataFrame, odds: DataFrame) -> DataFrame:
+def score_reconciliation(team_games: DataFrame, odds: DataFrame) -> DataFrame:
     """Club games whose summed points, recorded score and betting-export score are not all equal.
 
-    ``recorded`` holds every source's player rows, of which the highest score counts; of repeated betting rows, the first
-    with a score does. Unknown scores are ignored.
+    ``team_games`` has the columns for checks too: of all recorded scores the highest counts. Of repeated betting rows, the
+    first with a score does. Unknown scores are ignored, and so are recorded ones without a game or club.
     """
-    key = ["game_id", "team"]
-    unscored = player_games.filter("seconds_played > 0 and pts is null").groupBy(*key).agg(F.count("*").alias("lines_without_points"))
-    scores = recorded.groupBy(*key).agg(F.max("team_score").alias("recorded_score"))
     sides = [F.min_by(c, F.when(F.col(c).isNotNull(), F.col("row_no"))).alias(c) for c in ("home_score", "away_score")]
     export = odds.filter("game_id is not null").groupBy("game_id").agg(*sides)
     known = [F.col(c) for c in ("summed_pts", "recorded_score", "odds_score")]
+    named = F.col("game_id").isNotNull() & F.col("team").isNotNull()
     return (
-        team_games.join(scores, key, "left").join(export, "game_id", "left").join(unscored, key, "left")
+        team_games.join(export, "game_id", "left")
         .select(
-            *key, "season", F.col("pts").alias("summed_pts"), "recorded_score",
+            "game_id", "team", "season", F.col("pts").alias("summed_pts"), F.when(named, F.col("recorded_score")).alias("recorded_score"),
             F.when(F.col("is_home"), F.col("home_score")).otherwise(F.col("away_score")).alias("odds_score"),
-            F.coalesce("lines_without_points", F.lit(0)).cast("long").alias("lines_without_points"),
+            F.when(named, F.col("lines_without_points")).otherwise(0).cast("long").alias("lines_without_points"),
         )
         .filter(F.greatest(*known) > F.least(*known))
     )

@@ -108,6 +108,23 @@ def test_clubs_summed_in_place_equal_those_of_combined_players(spark):
     assert summed.filter(F.col("game_id") == alone).count() == 1
 
 
+def test_scores_are_checked_along_with_club_sums(spark):
+    both, alone = "11/1/2024_Home Club_Away Club", "11/2/2024_Home Club_Away Club"
+    rows = [line(1, both, "Home Club", "Away Club", "Ann", pts="7"), line(2, both, "Home Club", "Away Club", "Bea", pts="n/a"), line(3, alone, "Home Club", "Away Club", "Ann", pts="")]
+    rows[2] = (*rows[2][:2], "11/2/2024", *rows[2][3:])
+    df = spark.createDataFrame(rows, SCHEMA)
+    players = archive.archive_player_games(df)
+    score = players.filter("name = 'Ann' and pts = 7").first().team_score
+    # The crawled row replaces Ann's archived one, whose recorded score is higher and still counts.
+    crawled = players.filter("name = 'Ann' and pts = 7").withColumns({"pts": F.lit(50), "team_score": F.lit(score - 1)})
+
+    lines = teams.with_checks(archive.archive_player_games(df, True, 5, [*teams.SUMMED_COLUMNS, "team_score", "seconds_played"]))
+    summed = teams.summed_in_place(lines, archive.GAME_KEY, archive.games_among(df, crawled), checks=True)
+    combined = crawl.combine_player_games(summed, teams.with_checks(crawled).select(summed.columns), highest=["recorded_score"])
+    got = {r.game_id: (r.pts, r.recorded_score, r.lines_without_points) for r in teams.team_games(combined, checks=True).collect()}
+    assert got == {both: (50, score, 1), alone: (None, score, 1)}
+
+
 def test_player_lines_are_shuffled_once_by_game(spark):
     df = spark.createDataFrame([line(1, "11/1/2024_A_B", "A", "B", "Ann")], SCHEMA)
     plan = archive.archive_player_games(df)._jdf.queryExecution().executedPlan().toString()
